@@ -14,8 +14,30 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL of query ``name``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The reference SQL of query ``name``.
+
+    A file may start with lines ``-- uses: <query> AS <alias>``; each such
+    query's SQL becomes a common table expression named ``<alias>`` and the
+    rest of the file continues that ``WITH`` clause (with further ``, name AS
+    (...)`` definitions or directly with ``SELECT``).
+    """
+    path = SQL_DIR / f"{name}.sql"
+    if not path.exists():
+        path = SQL_DIR / "parts" / f"{name}.sql"
+    text = path.read_text()
+    uses = []
+    for line in text.splitlines():
+        if line.startswith("-- uses:"):
+            other, alias = (part.strip() for part in line.removeprefix("-- uses:").split(" AS "))
+            uses.append(f"{alias} AS (\n{reference_sql(other)}\n)")
+    if not uses:
+        return text
+    return "WITH " + ",\n".join(uses) + "\n" + text
+
+
+def reference_sql_part(name: str) -> str:
+    """Shared SQL that several reference queries build on (``sql/parts``)."""
+    return reference_sql(name)
 
 
 def reference_sql_names() -> list[str]:
