@@ -34,12 +34,3 @@ def reference_sql(name: str) -> str:
         return text
     return "WITH " + ",\n".join(uses) + "\n" + text
 
-
-def reference_sql_part(name: str) -> str:
-    """Shared SQL that several reference queries build on (``sql/parts``)."""
-    return reference_sql(name)
-
-
-def reference_sql_names() -> list[str]:
-    """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
