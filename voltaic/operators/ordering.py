@@ -34,14 +34,19 @@ def preview(df: DataFrame, order: list[Column], n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *df.columns)
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Every row with its 1-based ``position`` in ``order``.
-
-    Needs a reliable checkpoint directory (``spark.checkpoint.dir``).
+def number_rows(
+    df: DataFrame, order: list[Column], name: str = "position", keep: list[str] | None = None
+) -> DataFrame:
+    """Rows of ``df`` with their 1-based ``position`` in ``order``.
+
+    Only the ``keep`` columns (default: all) are carried past the sort, so the
+    checkpoint holds just what the result needs.  Needs a reliable checkpoint
+    directory (``spark.checkpoint.dir``).
     """
+    keep = keep or df.columns
     tagged = (
         df.orderBy(*order)
-        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+        .select(*keep, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
         .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_base"))
@@ -54,6 +59,4 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
         ).alias("_offset"),
     )
     numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.select(
-        (F.col("_offset") + F.col("_mid") - F.col("_base") + 1).alias(name), *df.columns
-    )
+    return numbered.select((F.col("_offset") + F.col("_mid") - F.col("_base") + 1).alias(name), *keep)

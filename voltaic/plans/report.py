@@ -8,6 +8,7 @@ is visible to readers only once every result is stored.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -105,7 +106,11 @@ def make_model_rollup(v: DataFrame) -> DataFrame:
 
 def range_series(v: DataFrame) -> DataFrame:
     """Chart 15: every row's (year, range) in table order, numbered."""
-    numbered = ordering.number_rows(v.select(*VEHICLE_COLUMNS), ordering.vehicle_table_order())
+    numbered = ordering.number_rows(
+        v.select(*VEHICLE_COLUMNS),
+        ordering.vehicle_table_order(),
+        keep=["dol_vehicle_id", "model_year", "electric_range"],
+    )
     return numbered.select(
         F.col("position").cast("long").alias("position"),
         F.col("dol_vehicle_id").cast("long").alias("dol_vehicle_id"),
@@ -139,22 +144,28 @@ REPORT: dict[str, Callable[[DataFrame], DataFrame]] = {
 MANIFEST = "_manifest"
 
 
-def build_report(vehicles: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
+def _store(vehicles: DataFrame, name: str, path: str, fmt: str) -> tuple[str, int]:
+    obs = Observation(f"report_{name}")
+    result = REPORT[name](vehicles).observe(obs, F.count(F.lit(1)).alias("n_rows"))
+    result.write.format(fmt).mode("overwrite").save(path)
+    return name, int(obs.get["n_rows"])
+
+
+def build_report(vehicles: DataFrame, out_dir: str, fmt: str = "parquet", parallel_jobs: int = 6) -> DataFrame:
     """Store every report result under ``out_dir`` and return the manifest.
 
     All results are computed from the same DataFrame, so from the file list
-    it resolved when it was created.  Each result is written to
-    ``out_dir/<name>`` with its row count observed during the write; the
-    manifest (``report_name, n_rows``) is written last, so a run without a
-    manifest is incomplete and is ignored by :func:`read_report`.
+    it resolved when it was created.  The results are independent Spark jobs
+    and are submitted ``parallel_jobs`` at a time so small ones share the
+    cluster.  Each is written to ``out_dir/<name>`` with its row count
+    observed during the write; the manifest (``report_name, n_rows``) is
+    written last, so a run without a manifest is incomplete and is ignored by
+    :func:`read_report`.  Any failed result fails the run before the manifest.
     """
     spark = vehicles.sparkSession
-    rows = []
-    for name, build in REPORT.items():
-        obs = Observation(f"report_{name}")
-        result = build(vehicles).observe(obs, F.count(F.lit(1)).alias("n_rows"))
-        result.write.format(fmt).mode("overwrite").save(f"{out_dir}/{name}")
-        rows.append((name, int(obs.get["n_rows"])))
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        futures = [pool.submit(_store, vehicles, name, f"{out_dir}/{name}", fmt) for name in REPORT]
+        rows = [f.result() for f in futures]
     manifest = spark.createDataFrame(rows, "report_name string, n_rows bigint")
     manifest.coalesce(1).write.format(fmt).mode("overwrite").save(f"{out_dir}/{MANIFEST}")
     return spark.read.format(fmt).load(f"{out_dir}/{MANIFEST}")

@@ -37,6 +37,21 @@ def read_table(
     return reader.load(path)
 
 
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which leaves the other cores idle for every operator before the first
+    shuffle.  Such a scan is redistributed over the cores (by ``key`` when
+    given); a large table already has at least that many splits and is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
 def read_registrations(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The stored vehicle table with its declared 17-column schema."""
     return read_table(spark, path, fmt, VEHICLE_SCHEMA)
@@ -48,8 +63,14 @@ def read_snapshots(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 def read_feed_documents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Landed feed pages: page_id, source_url, fetched_at, landed_at, http_status, body."""
-    return read_table(spark, path, fmt, FEED_DOCUMENT_SCHEMA)
+    """Landed feed pages: page_id, source_url, fetched_at, landed_at, http_status, body.
+
+    Each body is up to about a megabyte of JSON and parsing it is the costly
+    step, so a feed whose scan yields fewer splits than the cluster has cores
+    (a few large Parquet row groups) is spread over the cores by page id.  A
+    large feed already has at least that many splits and is left as read.
+    """
+    return spread(read_table(spark, path, fmt, FEED_DOCUMENT_SCHEMA), "page_id")
 
 
 def read_raw_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
