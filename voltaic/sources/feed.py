@@ -41,7 +41,7 @@ def _is_json_object_text(body: Column) -> Column:
     return body.rlike(r"^[ \t\n\r]*\{")
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
+def parse_documents(docs: DataFrame, supersede: bool = True) -> DataFrame:
     """Classify every document and parse the bodies that may load.
 
     Returns the metadata columns plus ``loaded``, ``reason``, ``n_rows`` and
@@ -49,9 +49,14 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     ``reason`` is the first that applies: ``http_status`` (status not 200),
     ``superseded`` (a later status-200 fetch of the same URL exists),
     ``bad_json`` (body null or not one valid JSON object) or ``no_data`` (no
-    ``data`` key, or its value is not an array).
+    ``data`` key, or its value is not an array).  With ``supersede=False``
+    the superseded check is skipped, for callers that decide it later over a
+    longer history (the streaming ingest).
     """
-    flagged = docs.join(latest_fetches(docs), "page_id", "left")
+    if supersede:
+        flagged = docs.join(latest_fetches(docs), "page_id", "left")
+    else:
+        flagged = docs.withColumn("_is_latest", F.lit(True))
     candidate = (F.col("http_status") == OK_STATUS) & F.col("_is_latest").isNotNull()
     parsed = F.when(candidate, F.try_parse_json("body"))
     with_parsed = flagged.withColumn("_json", parsed)
