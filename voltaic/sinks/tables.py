@@ -10,14 +10,20 @@ its own date.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
 def _normalise(path: str) -> str:
-    return path.rstrip("/").removeprefix("file:")
+    """A comparable form of a path or URI: local file URIs become plain paths."""
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return os.path.normpath(parsed.path)
+    return path.rstrip("/")
 
 
 def _reads_from(df: DataFrame, path: str) -> bool:
@@ -62,16 +68,21 @@ def write_with_metrics(df: DataFrame, path: str, fmt: str = "parquet") -> dict:
 
 
 def file_metrics(spark: SparkSession, path: str, fmt: str = "parquet") -> dict:
-    """Number of data files of the table at ``path`` and their total bytes."""
-    meta = (
-        spark.read.format(fmt)
+    """Number of data files of the table at ``path`` and their total bytes.
+
+    Files are listed with the ``binaryFile`` source, selecting only path and
+    length so no file content is read; files without rows count too.
+    Hidden files (``_SUCCESS``, checksums) are skipped by the listing.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", f"*.{fmt}")
+        .option("recursiveFileLookup", "true")
         .load(path)
-        .select("_metadata.file_path", "_metadata.file_size")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("file_size"), F.lit(0)).alias("n_bytes"))
+        .agg(F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("n_bytes"))
         .first()
     )
-    return {"n_files": int(meta["n_files"]), "n_bytes": int(meta["n_bytes"])}
+    return {"n_files": int(listing["n_files"]), "n_bytes": int(listing["n_bytes"])}
 
 
 def append_load_audit(
