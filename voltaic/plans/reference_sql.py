@@ -24,7 +24,11 @@ def reference_sql(name: str) -> str:
     path = SQL_DIR / f"{name}.sql"
     if not path.exists():
         path = SQL_DIR / "parts" / f"{name}.sql"
-    text = path.read_text()
+    return expand_uses(path.read_text())
+
+
+def expand_uses(text: str) -> str:
+    """Prefix SQL text with the common table expressions its ``-- uses:`` lines name."""
     uses = []
     for line in text.splitlines():
         if line.startswith("-- uses:"):
