@@ -151,7 +151,7 @@ def _store(vehicles: DataFrame, name: str, path: str, fmt: str) -> tuple[str, in
     return name, int(obs.get["n_rows"])
 
 
-def build_report(vehicles: DataFrame, out_dir: str, fmt: str = "parquet", parallel_jobs: int = 6) -> DataFrame:
+def build_report(vehicles: DataFrame, out_dir: str, fmt: str = "parquet", parallel_jobs: int = len(REPORT)) -> DataFrame:
     """Store every report result under ``out_dir`` and return the manifest.
 
     All results are computed from the same DataFrame, so from the file list
