@@ -208,3 +208,19 @@ def test_rollup_parent_equals_children_sum(spark):
         if children:
             assert sum(children) == node["value"]
     assert sum(n["value"] for n in nodes.values() if n["depth"] == 1) == sum(d[3] for d in data)
+
+
+def test_number_rows_matches_python_sort_with_hot_copies(spark):
+    from voltaic.operators.ordering import number_rows
+
+    data = [(1, "x")] * 500 + [(i % 37, None if i % 5 == 0 else f"v{i % 11}") for i in range(700)] + [(None, "z")] * 3
+    df = spark.createDataFrame(data, "a int, b string")
+    order = [F.asc_nulls_last("a"), F.asc_nulls_first("b")]
+    got = sorted((r["position"], r["a"], r["b"]) for r in number_rows(df, order).collect())
+
+    def key(row):
+        a, b = row
+        return (a is None, a if a is not None else 0, b is not None, b or "")
+
+    want = [(i + 1, a, b) for i, (a, b) in enumerate(sorted(data, key=key))]
+    assert got == want

@@ -44,8 +44,12 @@ def number_rows(
     directory (``spark.checkpoint.dir``).
     """
     keep = keep or df.columns
+    # Rows equal on every sort key are interchangeable, so a per-row id breaks
+    # their ties: the range partitioner can then split even a group of copies
+    # holding a large share of the table over several tasks.
+    salted = df.withColumn("_tie", F.monotonically_increasing_id())
     tagged = (
-        df.orderBy(*order)
+        salted.orderBy(*order, F.col("_tie"))
         .select(*keep, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
         .checkpoint(eager=True)
     )
