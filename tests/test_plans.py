@@ -34,3 +34,30 @@ def test_make_counts_reads_one_column(spark, sf001):
     plan = plan_of(q.make_counts(spark, sf001))
     assert "ReadSchema: struct<make:string>" in plan
     assert "PushedFilters: [IsNotNull(make)]" in plan
+
+
+LAZY_QUERIES = [
+    "make_counts", "model_year_counts", "vehicle_type_shares", "eligibility_counts", "county_type_counts",
+    "vin_counts", "duplicate_rows_report", "points_year_range", "points_year_range_price", "pair_points",
+    "preview_rows", "column_profile", "correlation_matrix", "make_model_rollup", "make_model_type_rollup",
+    "range_histogram", "pair_histograms", "range_box_stats_by_make", "range_box_outliers_by_make",
+    "range_density", "range_density_by_type", "approx_distinct_vins_by_county", "approx_range_quantiles_by_make",
+    "approx_top_vins", "approx_price_density", "range_imputation", "validate_feed_documents",
+    "read_feed_envelopes", "ingest_reject_summary", "feed_page_quality", "integer_cell_parse",
+    "profile_feed_cells", "flatten_raw_details", "raw_details_key_counts", "raw_records_profile",
+    "snapshot_latest", "snapshot_as_of_query", "snapshot_changes_query", "snapshot_make_trend",
+    "snapshot_profile", "reload_differences_query",
+]
+
+
+@pytest.mark.parametrize("name", LAZY_QUERIES)
+def test_no_pairwise_products(spark, sf001, name):
+    plan = plan_of(getattr(q, name)(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_range_series_broadcasts_only_partition_offsets(spark, sf001):
+    df = q.range_series(spark, sf001)
+    plan = plan_of(df)
+    assert plan.count("BroadcastExchange") == 1
+    assert "Window" not in plan.split("BroadcastExchange")[0]
