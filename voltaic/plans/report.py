@@ -144,29 +144,36 @@ REPORT: dict[str, Callable[[DataFrame], DataFrame]] = {
 MANIFEST = "_manifest"
 
 
-def _store(vehicles: DataFrame, name: str, path: str, fmt: str) -> tuple[str, int]:
+def _compute(vehicles: DataFrame, name: str) -> DataFrame:
+    return REPORT[name](vehicles).checkpoint(eager=True)
+
+
+def _write(name: str, result: DataFrame, path: str, fmt: str) -> int:
     obs = Observation(f"report_{name}")
-    result = REPORT[name](vehicles).observe(obs, F.count(F.lit(1)).alias("n_rows"))
-    result.write.format(fmt).mode("overwrite").save(path)
-    return name, int(obs.get["n_rows"])
+    result.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.format(fmt).mode("overwrite").save(path)
+    return int(obs.get["n_rows"])
 
 
-def build_report(vehicles: DataFrame, out_dir: str, fmt: str = "parquet", parallel_jobs: int = len(REPORT)) -> DataFrame:
+def build_report(
+    vehicles: DataFrame, out_dir: str, fmt: str = "parquet", parallel_jobs: int = len(REPORT)
+) -> DataFrame:
     """Store every report result under ``out_dir`` and return the manifest.
 
     All results are computed from the same DataFrame, so from the file list
-    it resolved when it was created.  The results are independent Spark jobs
-    and are submitted ``parallel_jobs`` at a time so small ones share the
-    cluster.  Each is written to ``out_dir/<name>`` with its row count
-    observed during the write; the manifest (``report_name, n_rows``) is
-    written last, so a run without a manifest is incomplete and is ignored by
-    :func:`read_report`.  Any failed result fails the run before the manifest.
+    it resolved when it was created.  The work runs in two phases of
+    independent Spark jobs, submitted ``parallel_jobs`` at a time: first every
+    result is computed into the checkpoint folder, and only when all of them
+    succeeded is each written to ``out_dir/<name>``; a failing result
+    therefore writes nothing.  The manifest (``report_name, n_rows``) is
+    written last, so an interrupted run has no manifest and is ignored by
+    :func:`read_report`.
     """
     spark = vehicles.sparkSession
+    names = list(REPORT)
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        futures = [pool.submit(_store, vehicles, name, f"{out_dir}/{name}", fmt) for name in REPORT]
-        rows = [f.result() for f in futures]
-    manifest = spark.createDataFrame(rows, "report_name string, n_rows bigint")
+        computed = list(pool.map(lambda n: _compute(vehicles, n), names))
+        counts = list(pool.map(lambda nd: _write(nd[0], nd[1], f"{out_dir}/{nd[0]}", fmt), zip(names, computed)))
+    manifest = spark.createDataFrame(list(zip(names, counts)), "report_name string, n_rows bigint")
     manifest.coalesce(1).write.format(fmt).mode("overwrite").save(f"{out_dir}/{MANIFEST}")
     return spark.read.format(fmt).load(f"{out_dir}/{MANIFEST}")
 
