@@ -137,3 +137,17 @@ def test_daily_refresh_rerun_and_failure(spark, sf0001):
         daily_refresh(failed, root, day)
     snap3 = sorted(map(tuple, spark.read.parquet(f"{root}/snapshots").drop("loaded_at").collect()))
     assert snap3 == snap1
+
+
+def test_report_with_a_failing_result_writes_nothing(spark, sf0001, monkeypatch):
+    from voltaic.plans import report
+
+    def broken(v):
+        return v.select(F.raise_error(F.lit("made-up failure for the test")).alias("x"))
+
+    monkeypatch.setitem(report.REPORT, "broken", broken)
+    out = f"{scratch()}/report"
+    vehicles = read_registrations(spark, table_path(sf0001, "registrations"))
+    with pytest.raises(Exception):
+        report.build_report(vehicles, out)
+    assert not os.path.exists(out)
