@@ -129,7 +129,7 @@ def test_daily_refresh_rerun_and_failure(spark, sf0001):
     assert (first["n_rows"], first["n_rejected"]) == (second["n_rows"], second["n_rejected"])
     assert snap1 == snap2
     report_dir = latest_report_dir(spark, root, day)
-    manifest = {r["report_name"]: r["n_rows"] for r in spark.read.parquet(f"{report_dir}/_manifest").collect()}
+    manifest = {r["report_name"]: r["n_rows"] for r in spark.read.parquet(f"{report_dir}/manifest").collect()}
     assert set(manifest) == set(REPORT)
     assert spark.read.parquet(f"{report_dir}/make_counts").count() == manifest["make_counts"]
     failed = docs.where(F.col("http_status") != 200)

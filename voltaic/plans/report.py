@@ -141,7 +141,7 @@ REPORT: dict[str, Callable[[DataFrame], DataFrame]] = {
     "range_series": range_series,
 }
 
-MANIFEST = "_manifest"
+MANIFEST = "manifest"
 
 
 def _compute(vehicles: DataFrame, name: str) -> DataFrame:
