@@ -1,12 +1,14 @@
 """Landed feed documents: validation and unnesting of the JSON envelope.
 
 A feed page body is one JSON object whose ``data`` key holds an array of
-positional rows.  Each body is parsed once with ``try_parse_json`` into a
-VARIANT and the envelope is read with the declared type
-``data: array<variant>``; each element is then read as ``array<string>``.
-Parsing runs in the JVM on the executors, one document per row, so no
-document passes through the driver.  A single document must fit in one task;
-the feed scales by its number of pages.
+positional rows.  Validity is decided on a VARIANT from ``try_parse_json``
+(strict JSON, one object, ``data`` an array).  The rows of a loaded body are
+read with the declared envelope schema ``data: array<array<string>>`` by
+``from_json``, which streams the text straight into cell strings; only a body
+with an element that is not an array falls back to reading each element of
+the variant separately.  Parsing runs in the JVM on the executors, one
+document per row, so no document passes through the driver.  A single
+document must fit in one task; the feed scales by its number of pages.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Declared envelope type: the rows of a page, each kept as a variant until it
-# is known to be an array of cells.
+# Declared envelope schema: the rows of a page as arrays of cell texts.
+ENVELOPE_SCHEMA = "data array<array<string>>"
+# The same rows kept as variants, to validate the envelope and to read a page
+# whose elements are not all arrays.
 ENVELOPE_DATA_TYPE = "array<variant>"
 ROW_CELLS_TYPE = "array<string>"
 
@@ -45,7 +49,8 @@ def parse_documents(docs: DataFrame, supersede: bool = True) -> DataFrame:
     """Classify every document and parse the bodies that may load.
 
     Returns the metadata columns plus ``loaded``, ``reason``, ``n_rows`` and
-    ``_data`` (the envelope rows as ``array<variant>``, null unless loaded).
+    ``_rows`` (the envelope rows as ``array<array<string>>``, an element null
+    when it is not an array; null unless loaded).
     ``reason`` is the first that applies: ``http_status`` (status not 200),
     ``superseded`` (a later status-200 fetch of the same URL exists),
     ``bad_json`` (body null or not one valid JSON object) or ``no_data`` (no
@@ -69,17 +74,35 @@ def parse_documents(docs: DataFrame, supersede: bool = True) -> DataFrame:
         .when(~is_object, F.lit("bad_json"))
         .when(F.col("_data").isNull(), F.lit("no_data"))
     )
-    return with_data.select(
+    classified = with_data.select(
         "page_id",
         "source_url",
         "fetched_at",
         "landed_at",
         "http_status",
+        "body",
         reason.isNull().alias("loaded"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.size("_data")).alias("n_rows"),
         F.when(reason.isNull(), F.col("_data")).alias("_data"),
     )
+    # Fast path: the whole body read with the declared envelope schema.  It
+    # gives null data when any element is not an array; such a page is read
+    # element by element from the variant instead.
+    fast = F.from_json(F.col("body"), ENVELOPE_SCHEMA)["data"]
+    per_element = F.transform("_data", lambda e: F.try_variant_get(e, "$", ROW_CELLS_TYPE))
+    rows = F.when(F.col("loaded"), F.coalesce(fast, per_element))
+    return classified.select(
+        "page_id",
+        "source_url",
+        "fetched_at",
+        "landed_at",
+        "http_status",
+        "loaded",
+        "reason",
+        "n_rows",
+        rows.alias("_rows"),
+    )
 
 
 def validate_documents(docs: DataFrame) -> DataFrame:
@@ -99,14 +122,13 @@ def envelope_rows(parsed: DataFrame) -> DataFrame:
     an array.
     """
     rows = parsed.where(F.col("loaded")).select(
-        "page_id", F.posexplode("_data").alias("row_pos", "_elem")
+        "page_id", F.posexplode("_rows").alias("row_pos", "cells")
     )
-    cells = F.try_variant_get(F.col("_elem"), "$", ROW_CELLS_TYPE)
     return rows.select(
         "page_id",
         F.col("row_pos").cast("int").alias("row_pos"),
-        F.when(cells.isNotNull(), F.size(cells)).cast("int").alias("n_cells"),
-        cells.alias("cells"),
+        F.when(F.col("cells").isNotNull(), F.size("cells")).cast("int").alias("n_cells"),
+        "cells",
     )
 
 
