@@ -81,3 +81,17 @@ def test_range_imputation_covers_every_unresearched_row(spark, base):
     out = q.range_imputation(spark, base)
     assert out.count() == v.where(F.col("electric_range") == 0).count()
     assert out.where(F.col("estimated_range").isNull()).count() == 0
+
+
+def test_approx_price_density_error_on_tables(spark, base):
+    from voltaic.operators.density import kde
+
+    v = read_registrations(spark, table_path(base, "registrations"))
+    exact = {r["i"]: r for r in kde(v, "base_msrp").collect()}
+    approx = {r["i"]: r for r in q.approx_price_density(spark, base).collect()}
+    assert exact.keys() == approx.keys() and len(exact) == 200
+    peak = max(r["density"] for r in exact.values())
+    for i, r in exact.items():
+        assert approx[i]["x"] == pytest.approx(r["x"], rel=1e-12, abs=1e-9)
+        assert approx[i]["bandwidth"] == pytest.approx(r["bandwidth"], rel=1e-12)
+        assert abs(approx[i]["density"] - r["density"]) <= 0.01 * peak
