@@ -224,3 +224,21 @@ def test_number_rows_matches_python_sort_with_hot_copies(spark):
 
     want = [(i + 1, a, b) for i, (a, b) in enumerate(sorted(data, key=key))]
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "build, rows",
+    [
+        (lambda s: density.violin_kde(s.createDataFrame([("a", 1), ("b", 1), ("b", 5)], "g string, x int"), "x", ["g"]), 200),
+        (lambda s: density.kde(s.createDataFrame([(1,)], "x int"), "x"), 0),
+        (lambda s: density.kde(s.createDataFrame([("a", 1), ("b", 1), ("b", 3)], "g string, x int"), "x", ["g"]), 200),
+        (lambda s: density.approx_kde(s.createDataFrame([(5,), (5,)], "x int"), "x"), 0),
+        (lambda s: density.approx_kde(s.createDataFrame([(None,)], "x int"), "x"), 0),
+        (lambda s: distributions.auto_histogram(s.createDataFrame([(5,)], "x int"), "x"), 1),
+        (lambda s: distributions.auto_bin_histograms(s.createDataFrame([(5,)], "x int"), ["x"]), 1),
+        (lambda s: distributions.box_stats(s.createDataFrame([("a", 5)], "g string, x int"), "x", ["g"]), 1),
+        (lambda s: summary.corr_matrix(s.createDataFrame([(1, 2)], "a int, b int")), 4),
+    ],
+)
+def test_degenerate_inputs_do_not_fail(spark, build, rows):
+    assert len(build(spark).collect()) == rows
