@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from voltaic.__main__ import _parser, run
+from voltaic.plans.refresh import latest_report_dir
 from voltaic.plans.report import REPORT
 
 
@@ -28,3 +30,12 @@ def test_cli_jobs(spark, sf0001):
     assert out["rows"] > 0
     out = run(spark, _parser().parse_args(["history", "--snapshots", t("registration_snapshots"), "--out", f"{work}/history"]))
     assert spark.read.parquet(out["table"]).count() > 0
+
+
+def test_cli_refresh(spark, sf0001):
+
+    root = tempfile.mkdtemp(prefix="voltaic-cli-refresh-")
+    feed = os.path.join(sf0001, "feed_documents.parquet")
+    out = run(spark, _parser().parse_args(["refresh", "--feed", feed, "--root", root, "--date", "2025-04-10"]))
+    assert out["snapshot_date"] == "2025-04-10" and out["n_report_tables"] == len(REPORT)
+    assert latest_report_dir(spark, root, dt.date(2025, 4, 10)) is not None
