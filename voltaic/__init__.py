@@ -16,6 +16,9 @@ Sub-packages:
 * ``plans``     - whole jobs (ingest, process, report, refresh) and the
   named queries that run them against a folder of tables.
 * ``streaming`` - Structured Streaming jobs over landed feed documents.
+
+``python -m voltaic <command>`` runs the scheduled jobs (ingest, process,
+report, refresh, upsert, history) from the command line.
 """
 
 __version__ = "0.1.0"
