@@ -86,7 +86,7 @@ def test_snapshot_rerun_replaces_only_its_date(spark, sf001):
 
 def test_upsert_by_id_is_idempotent(spark):
     cols = ", ".join(f"{c} {'bigint' if c == 'dol_vehicle_id' else 'int' if c in ('model_year', 'electric_range', 'base_msrp', 'legislative_district') else 'string'}" for c in VEHICLE_COLUMNS)
-    # Made-up vehicle rows: a stored table and feed rows sharing ids 1 and 2.
+    # Made-up vehicle rows: a stored table and feed rows; only id 1 is in both.
     base = {c: None for c in VEHICLE_COLUMNS}
     table = spark.createDataFrame(
         [dict(base, dol_vehicle_id=1, make="OLD"), dict(base, dol_vehicle_id=1, make="OLD"), dict(base, dol_vehicle_id=2, make="KEEP"), dict(base, dol_vehicle_id=None, make="NOID")],
