@@ -65,74 +65,92 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First 100 vehicle rows in table order, numbered."""
     return report.preview_rows(_vehicles(spark, base_dir))
 
 
 def make_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles per make, most common first."""
     return report.make_counts(_vehicles(spark, base_dir))
 
 
 def vehicle_type_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of all vehicles per vehicle type."""
     return report.vehicle_type_shares(_vehicles(spark, base_dir))
 
 
 def range_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Electric range in equal-width bins with an automatic width."""
     return report.range_histogram(_vehicles(spark, base_dir))
 
 
 def points_year_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (model year, range) points with their multiplicity."""
     return report.points_year_range(_vehicles(spark, base_dir))
 
 
 def range_box_stats_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles and whiskers of electric range per make."""
     return report.range_box_stats_by_make(_vehicles(spark, base_dir))
 
 
 def range_box_outliers_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Range values beyond each make's box-plot fences."""
     return report.range_box_outliers_by_make(_vehicles(spark, base_dir))
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric columns."""
     return report.correlation_matrix(_vehicles(spark, base_dir))
 
 
 def model_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles per model year, most common first."""
     return report.model_year_counts(_vehicles(spark, base_dir))
 
 
 def range_density_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violin kernel densities of range per vehicle type."""
     return report.range_density_by_type(_vehicles(spark, base_dir))
 
 
 def pair_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Automatic-bin histograms of model year, range and price."""
     return report.pair_histograms(_vehicles(spark, base_dir))
 
 
 def pair_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points of every ordered pair of model year, range and price."""
     return report.pair_points(_vehicles(spark, base_dir))
 
 
 def eligibility_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles per eligibility class in order of first appearance."""
     return report.eligibility_counts(_vehicles(spark, base_dir))
 
 
 def range_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaussian kernel density of electric range on a 200-point grid."""
     return report.range_density(_vehicles(spark, base_dir))
 
 
 def points_year_range_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (year, range, price) points with their multiplicity."""
     return report.points_year_range_price(_vehicles(spark, base_dir))
 
 
 def make_model_type_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Range totals at every make, model and type node."""
     return report.make_model_type_rollup(_vehicles(spark, base_dir))
 
 
 def make_model_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Range totals at every make and model node."""
     return report.make_model_rollup(_vehicles(spark, base_dir))
 
 
 def range_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model year and range of every row in table order, numbered."""
     return report.range_series(_vehicles(spark, base_dir))
 
 
@@ -145,14 +163,17 @@ def build_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_registrations_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored vehicle table with its declared schema."""
     return _vehicles(spark, base_dir)
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count, nulls and bounds of every vehicle column."""
     return summary.profile(_vehicles(spark, base_dir))
 
 
 def county_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles per county split by battery and plug-in hybrid type."""
     split = counts.split_counts(
         _vehicles(spark, base_dir),
         "county",
@@ -170,34 +191,41 @@ def county_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicle rows stored more than once, with their copies."""
     return summary.duplicate_rows(_vehicles(spark, base_dir), VEHICLE_COLUMNS)
 
 
 def vin_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct vehicles and row share per vin prefix."""
     kc = counts.key_counts(_vehicles(spark, base_dir), "vin", "dol_vehicle_id")
     return kc.select("vin", "n_rows", F.col("n_distinct").alias("n_vehicles"), "share")
 
 
 def approx_distinct_vins_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct vin prefixes per county."""
     est = sketches.approx_distinct_by(_vehicles(spark, base_dir), "county", "vin")
     return est.select("county", F.col("approx_distinct").alias("approx_vins"))
 
 
 def approx_range_quantiles_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate range quartiles per make."""
     q = sketches.approx_quantiles_by(_vehicles(spark, base_dir), "electric_range", ["make"], [0.25, 0.5, 0.75])
     return q.select("make", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
 
 def approx_top_vins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty most frequent vin prefixes."""
     top = sketches.top_values(_vehicles(spark, base_dir), "vin", 20)
     return top.select("vin", F.col("n").alias("approx_n"), "position")
 
 
 def approx_price_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kernel density of base price on pre-binned values."""
     return density.approx_kde(_vehicles(spark, base_dir), "base_msrp")
 
 
 def range_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated range of vehicles whose range was never researched."""
     return impute_range(_vehicles(spark, base_dir))
 
 
@@ -205,10 +233,12 @@ def range_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_feed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each landed feed page loads, and why not."""
     return validate_documents(_docs(spark, base_dir))
 
 
 def read_feed_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per element of every loaded page's data array."""
     return envelope_rows(parse_documents(_docs(spark, base_dir)))
 
 
@@ -228,20 +258,24 @@ def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows and pages per ingest outcome and first bad column."""
     return ingest_ops.outcome_summary(ingest_ops.classify_rows(read_feed_envelopes(spark, base_dir)))
 
 
 def feed_page_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted and rejected rows per loaded feed page."""
     parsed = parse_documents(_docs(spark, base_dir))
     classified = ingest_ops.classify_rows(envelope_rows(parsed))
     return ingest_ops.page_quality(parsed, classified)
 
 
 def integer_cell_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each distinct integer cell text types or fails."""
     return ingest_ops.integer_cell_texts(read_feed_envelopes(spark, base_dir))
 
 
 def profile_feed_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw text profile of each payload cell position."""
     return ingest_ops.cell_profile(read_feed_envelopes(spark, base_dir))
 
 
@@ -253,6 +287,7 @@ def load_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed vehicles against the stored table: new, missing, changed or same."""
     feed = ingest_ops.accepted_rows(classify_feed(_docs(spark, base_dir)))
     return reconcile(feed, _vehicles(spark, base_dir))
 
@@ -268,11 +303,13 @@ def daily_refresh_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flatten_raw_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per map entry of every raw record."""
     raw = _raw(spark, base_dir)
     return raw.select("id", "name", F.explode_outer("details").alias("detail_key", "detail_value"))
 
 
 def raw_details_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Use of each key of the raw records' map column."""
     raw = _raw(spark, base_dir).where(F.col("details").isNotNull())
     entries = raw.select(F.explode("details").alias("detail_key", "v"))
     return entries.groupBy("detail_key").agg(
@@ -284,6 +321,7 @@ def raw_details_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_records_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count, nulls and bounds of every raw-table column."""
     return summary.profile(_raw(spark, base_dir))
 
 
@@ -296,22 +334,27 @@ def process_threshold_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest snapshot date's last load."""
     return latest_snapshot(_snapshots(spark, base_dir))
 
 
 def snapshot_as_of_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last load of the newest snapshot date on or before the default date."""
     return snapshot_as_of(_snapshots(spark, base_dir), AS_OF_DATE)
 
 
 def snapshot_changes_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles added, removed or changed between consecutive dates."""
     return snapshot_changes(_snapshots(spark, base_dir))
 
 
 def snapshot_make_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles per make per date with the previous count and new ids."""
     return make_trend(_snapshots(spark, base_dir))
 
 
 def snapshot_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profile of every load of the snapshot table."""
     return summary.profile(_snapshots(spark, base_dir), ["snapshot_date", "loaded_at"])
 
 
@@ -323,6 +366,7 @@ def registration_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reload_differences_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the last load of a reloaded date changed against the one before."""
     return reload_differences(_snapshots(spark, base_dir))
 
 
