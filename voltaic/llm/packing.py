@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 GROUP_TOKENS = 2_000_000
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
+_MARKS = frozenset(b".,;:!?")
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
@@ -32,8 +34,9 @@ _PIECES = (
 class WordEncoder:
     """Token ids of texts, remembered by word.
 
-    Valid for tokenizers whose tokens never cross white space, such as the
-    word-end BPE files: a text's ids are then those of its words in turn.
+    Valid for tokenizers that lower-case and split at white space and between
+    letters and marks, such as the word-end BPE files: a text's ids are then
+    those of its words in turn.
     """
 
     def __init__(self, model: str):
@@ -45,16 +48,32 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [(text or "").encode().split() for text in texts]
-        new = list({word for words in split for word in words if word not in self._known})
-        if len(self._known) + len(new) > _CACHED_WORDS:
-            self._known.clear()
-            new = list({word for words in split for word in words})
-        coded = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        for word, code in zip(new, coded, strict=True):
-            self._known[word] = np.array(code.ids, "<u4").tobytes()
         known = self._known
-        return [b"".join([known[word] for word in words]) for words in split]
+        if len(known) > _CACHED_WORDS:
+            known.clear()
+        split = [self._words(text or "") for text in texts]
+        new = set().union(*split).difference(known)
+        # A mark that ends a word is a token of its own.
+        marked = {word for word in new if word[-1] in _MARKS and word[-2:-1].isalpha()}
+        plain = new.difference(marked)
+        plain.update(part for word in marked for part in (word[:-1], word[-1:]) if part not in known)
+        plain = list(plain)
+        coded = self._tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
+        known.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(plain, coded, strict=True))
+        known.update((word, known[word[:-1]] + known[word[-1:]]) for word in marked)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    @staticmethod
+    def _words(text: str) -> list[bytes]:
+        data = text.encode()
+        # Names of special tokens are the one thing whose case matters.
+        return data.split() if b"<|" in data else data.lower().split()
+
+
+@cache
+def _encoder(model: str) -> WordEncoder:
+    """One encoder for all tasks of a worker."""
+    return WordEncoder(model)
 
 
 def balance(
@@ -104,7 +123,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = _encoder(shared.value)
         sequence = TaskContext.get().partitionId() << 32
         ids: list = []
         coded: list[bytes] = []
