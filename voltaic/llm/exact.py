@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 
 from voltaic.session import fresh_dir
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_BOUNDED = "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage"
+_STATE = "spark.sql.streaming.stateStore."
+#: State on disk, its memory bounded, and its files as large as their content.
+_STATE_SETTINGS = {
+    f"{_STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE}rocksdb.allowFAllocate": "false",
+}
 _ARRIVAL = "digest string, doc_id bigint, locator string"
 
 
@@ -56,10 +60,10 @@ def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
         .groupBy("digest")
         .agg(F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "locator")).alias("kept"))
     )
-    before = {name: spark.conf.get(name, None) for name in (_PROVIDER, _BOUNDED)}
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
     try:
-        spark.conf.set(_PROVIDER, _ROCKSDB)
-        spark.conf.set(_BOUNDED, "true")
+        for name, value in _STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         query = (
             groups.writeStream.outputMode("update")
             .option("checkpointLocation", f"{state}/checkpoint")

@@ -17,6 +17,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(model)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[code for token, code in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -57,12 +61,30 @@ class WordEncoder:
         marked = {word for word in new if word[-1] in _MARKS and word[-2:-1].isalpha()}
         plain = new.difference(marked)
         plain.update(part for word in marked for part in (word[:-1], word[-1:]) if part not in known)
-        plain = list(plain)
-        coded = self._tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
-        known.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(plain, coded, strict=True))
+        self._learn([word.decode() for word in plain])
         known.update((word, known[word[:-1]] + known[word[-1:]]) for word in marked)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, those of letters only as lines of text, which is faster."""
+        letters = [word for word in words if word.isalpha()]
+        others = [word for word in words if not word.isalpha()]
+        for at in range(0, len(letters), 200):
+            line = letters[at : at + 200]
+            ids = self._ids([" ".join(line)])[0]
+            stops = np.flatnonzero(self._ends[ids]) + 1
+            if len(stops) == len(line):
+                data, cuts = ids.tobytes(), [0, *(4 * stops).tolist()]
+                parts = (data[a:b] for a, b in pairwise(cuts))
+                self._known.update((word.encode(), part) for word, part in zip(line, parts, strict=True))
+            else:  # a letter whose lower case isn't one letter
+                others += line
+        self._known.update((word.encode(), ids.tobytes()) for word, ids in zip(others, self._ids(others), strict=True))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        coded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(code.ids, "<u4") for code in coded]
+
     @staticmethod
     def _words(text: str) -> list[bytes]:
         data = text.encode()
