@@ -68,10 +68,9 @@ def _by_rarity(lines: DataFrame) -> Column:
 
 
 def _prefixes(sets: DataFrame, similarity: float, *more: str) -> DataFrame:
-    """One row per prefix word of each set."""
-    size = F.size("words")
-    prefix = F.slice("words", 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    return sets.select("place", "bits", size.alias("size"), *more, F.posexplode(prefix).alias("at", "word"))
+    """The prefix words of each set."""
+    prefix = F.slice("words", 1, (F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int"))
+    return sets.select("place", "bits", "size", *more, prefix.alias("prefix"))
 
 
 def _may_match(similarity: float) -> Column:
@@ -102,16 +101,18 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     folder = fresh_dir(docs.sparkSession, "lines")
     lines = _store_lines(docs, f"{folder}/lines", min_words)
     firsts = lines.groupBy("set", "bits", F.size("words").alias("size")).agg(F.min("place").alias("place"))
-    ranked = lines.select("place", "bits", _by_rarity(lines).alias("words"))
-    sets = ranked.join(firsts.select("place"), "place", "left_semi")
+    ranked = lines.select("place", "bits", F.size("words").alias("size"), _by_rarity(lines).alias("words"))
+    each = ["place", "bits", "size", F.posexplode("prefix").alias("at", "word")]
 
-    rare = _prefixes(sets, similarity).repartition("word")
+    sets = _prefixes(ranked, similarity).join(firsts.select("place"), "place", "left_semi")
+    rare = sets.select(*each).repartition("word")
     near = _may_match(similarity)
     a, b = rare.alias("a"), rare.alias("b")
     later = a.join(b, near & (F.col("b.place") < F.col("a.place")), "left_semi").select("place")
     earlier = a.join(b, near & (F.col("b.place") > F.col("a.place")), "left_semi").select("place")
     suspects = later.unionByName(earlier).distinct()
-    whole = _prefixes(ranked.join(suspects, "place", "left_semi"), similarity, "words").repartition("word")
+    whole = _prefixes(ranked, similarity, "words").join(suspects, "place", "left_semi")
+    whole = whole.select(*each, "words").repartition("word")
     a, b = whole.alias("a"), whole.alias("b")
     common = F.size(F.array_intersect("a.words", "b.words"))
     similar = common >= (F.col("a.size") + F.col("b.size") - common) * similarity - 1e-9

@@ -42,25 +42,24 @@ def _names(data: np.ndarray, length: int) -> np.ndarray:
     while width < length:
         step = min(width, length - width)
         factor = np.uint64(0x9E3779B97F4A7C15 + 2 * width)
-        names = (names[:-step] ^ (names[:-step] >> np.uint64(29))) * factor + names[step:]
+        names = names[:-step] * factor + names[step:]
         width += step
     return names ^ (names >> np.uint64(32))
 
 
 def _segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, first and last window of each segment."""
-    least = _names(data, _GRAM) * np.uint64(0xD6E8FEB86659FD93)
-    hashes, at = least, np.arange(len(least), dtype=np.int32)
-    width, windows = 1, length - _GRAM + 1
+    hashes = _names(data, _GRAM) * np.uint64(0xD6E8FEB86659FD93)
+    # Of equal hashes, the last place is the least.
+    low = np.uint64(2**32 - 1)
+    least, width, windows = (hashes & ~low) | (low - np.arange(len(hashes), dtype=np.uint64)), 1, length - _GRAM + 1
     while width < windows:
         step = min(width, windows - width)
-        right = least[step:] <= least[:-step]
-        at = np.where(right, at[step:], at[:-step])
-        least = np.where(right, least[step:], least[:-step])
+        least = np.minimum(least[step:], least[:-step])
         width += step
-    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-    last = np.append(first[1:], len(at)) - 1
-    return hashes[at[first]], first, last
+    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    last = np.append(first[1:], len(least)) - 1
+    return hashes[(low - (least[first] & low)).astype(np.int64)], first, last
 
 
 def maximal_repeats(parts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -69,30 +68,40 @@ def maximal_repeats(parts: list[bytes], length: int) -> Iterator[tuple[int, np.n
     Positions count the parts' bytes one after another, with one place between two
     parts.  Repeats don't cross parts; a part's start counts as a byte of its own.
     """
-    count = len(parts)
-    joined = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8).astype(np.int64) + count
-    ends = np.cumsum([len(part) + 1 for part in parts]) - 1
-    joined[ends] = np.arange(count)
-    # Ranks of ever longer prefixes; the separators differ, so the last ones do too.
-    ranks, width = [np.unique(joined, return_inverse=True)[1]], 1
-    while ranks[-1].max() + 1 < len(joined):
+    joined = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8).astype(np.int64) + 1
+    sizes = np.array([len(part) for part in parts])
+    ends = np.cumsum(sizes + 1) - 1
+    joined[ends] = 0
+    left = np.repeat(ends, sizes + 1) - np.arange(len(joined))
+    # Ranks of ever longer prefixes, from seven bytes on, until no part is longer.
+    padded, first = np.concatenate((joined, np.zeros(6, np.int64))), np.zeros(len(joined), np.int64)
+    for place in range(7):
+        first = first * 257 + padded[place : place + len(joined)]
+    ranks, width = [np.unique(first, return_inverse=True)[1]], 7
+    while width < sizes.max():
         pairs = ranks[-1] * (len(joined) + 1)
         pairs[:-width] += ranks[-1][width:] + 1
         ranks.append(np.unique(pairs, return_inverse=True)[1])
         width *= 2
-    suffixes = np.empty(len(joined), np.int64)
-    suffixes[ranks[-1]] = np.arange(len(joined))
+    suffixes = np.argsort(ranks[-1], kind="stable")
+    # Common prefixes of neighbours, by the widths at which they still agree.
     a, b = suffixes[:-1].copy(), suffixes[1:].copy()
     common = np.zeros(len(a), np.int64)
-    for level in range(len(ranks) - 2, -1, -1):
-        same = (ranks[level][np.minimum(a, len(joined) - 1)] == ranks[level][np.minimum(b, len(joined) - 1)]) & (
-            np.maximum(a, b) < len(joined)
-        )
+    for level in range(len(ranks) - 1, -1, -1):
+        inside = np.maximum(a, b) < len(joined)
+        same = inside & (ranks[level][np.where(inside, a, 0)] == ranks[level][np.where(inside, b, 0)])
         for side in (a, b, common):
-            side[same] += 1 << level
+            side[same] += 7 << level
+    for _ in range(6):
+        inside = np.maximum(a, b) < len(joined)
+        same = inside & (joined[np.where(inside, a, 0)] == joined[np.where(inside, b, 0)])
+        for side in (a, b, common):
+            side[same] += 1
+        a[~same] = len(joined)
+    common = np.minimum(common, np.minimum(left[suffixes[:-1]], left[suffixes[1:]]))
     before = joined[suffixes - 1]
-    before[suffixes == 0] = -1
-    changes = np.concatenate(([0], np.cumsum((before[1:] != before[:-1]) | (before[1:] < count))))
+    before[suffixes == 0] = 0
+    changes = np.concatenate(([0], np.cumsum((before[1:] != before[:-1]) | (before[1:] == 0))))
 
     stack: list[tuple[int, int]] = []  # common length and first suffix of the open intervals
     long = np.flatnonzero(common >= length)
@@ -115,7 +124,24 @@ def maximal_repeats(parts: list[bytes], length: int) -> Iterator[tuple[int, np.n
 
 
 def _covered(parts: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
-    """Part, start and stop of every run of repeated bytes."""
+    """Part, start and stop of every run of repeated bytes.
+
+    Only the stretch from a part's first to its last window with a name that
+    occurs again goes into the suffix array.
+    """
+    names = [_names(np.frombuffer(part, np.uint8), length) if len(part) >= length else _BYTES[:0] for part in parts]
+    _, at, counts = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
+    again = np.split(counts[at] > 1, np.cumsum([len(n) for n in names])[:-1])
+    hits = [(part, np.flatnonzero(found)) for part, found in enumerate(again) if found.any()]
+    cut = [(part, int(found[0]), int(found[-1]) + length) for part, found in hits]
+    for place, low, high in _runs([parts[part][low:high] for part, low, high in cut], length):
+        yield cut[place][0], cut[place][1] + low, cut[place][1] + high
+
+
+def _runs(parts: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
+    """As :func:`_covered`, from the maximal repeats of whole parts."""
+    if not parts:
+        return
     starts = np.cumsum([0, *(len(part) + 1 for part in parts)])
     reach = np.zeros(starts[-1] + 1, np.int64)
     for size, positions in maximal_repeats(parts, length):
@@ -150,17 +176,23 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                doc_id, text_hash, text = (column[row].as_py() for column in batch.columns)
+            found = []
+            for doc_id, text_hash, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 data = text.encode()
                 if len(data) < length:
                     continue
                 anchors, first, last = _segments(np.frombuffer(data, np.uint8), length)
-                stops = last + length
-                parts = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), stops.tolist(), strict=True)]
-                ids = [pa.array([value] * len(first), pa.int64()) for value in (doc_id, text_hash)]
-                segments = np.array(parts, np.uint64).view(np.int64)
-                yield _rows([anchors.view(np.int64), segments, *ids, first.astype("i4"), stops.astype("i4")], _SEGMENT)
+                spans = zip(first.tolist(), (last + length).tolist(), strict=True)
+                names = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in spans]
+                found.append((anchors, names, doc_id, text_hash, first, last + length))
+            if found:
+                anchors, names, ids, hashes, first, stops = zip(*found, strict=True)
+                sizes = [len(part) for part in first]
+                owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+                ids, hashes = (pa.array(values, pa.int64()).take(owner) for values in (ids, hashes))
+                segments = np.concatenate([np.array(part, np.uint64) for part in names]).view(np.int64)
+                places = [np.concatenate(part).astype("i4") for part in (first, stops)]
+                yield _rows([np.concatenate(anchors).view(np.int64), segments, ids, hashes, *places], _SEGMENT)
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
