@@ -134,6 +134,7 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without exact copies, in its own columns.  Rows that share both
     id and text stay together."""
-    dropped = duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("_id"), "digest").distinct()
-    same = (sha256(F.coalesce("text", F.lit(""))) == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return docs.join(dropped, same, "left_anti")
+    dropped = duplicate_groups(docs).where("not kept").select("doc_id", "digest").distinct()
+    digest = sha256(F.coalesce("d.text", F.lit("")))
+    same = (digest == F.col("x.digest")) & F.col("d.doc_id").eqNullSafe(F.col("x.doc_id"))
+    return docs.alias("d").join(dropped.alias("x"), same, "left_anti")

@@ -60,13 +60,14 @@ def resemblance(a: Column, b: Column, size: int = SKETCH) -> Column:
 def containment(a: Column, b: Column, size: int = SKETCH) -> Column:
     """Estimated share of the shingles of ``a`` that ``b`` has; an empty ``a`` gives 1.
 
-    Compared are the hashes up to the least bound of the full sketches.
+    Compared are the hashes up to the least bound of the full sketches.  The result
+    is null if ``a`` has none there, as a short text may against a long one.
     """
     bound = lambda s: F.when(F.size(s) >= size, F.array_max(s)).otherwise(F.lit(2**63 - 1))
     limit = F.least(bound(a), bound(b))
     own = F.size(F.filter(a, lambda h: h <= limit))
     common = F.size(F.filter(F.array_intersect(a, b), lambda h: h <= limit))
-    return F.when(own == 0, F.lit(1.0)).otherwise(common / own)
+    return F.when(F.size(a) == 0, F.lit(1.0)).when(own > 0, common / own)
 
 
 def distinct_shingles(a: Column, size: int = SKETCH) -> Column:

@@ -123,5 +123,5 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
 
 def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """``docs`` without the documents that have no identifiable language."""
-    predicted = docs.withColumn("_language", language(F.col("text"), prototypes))
-    return predicted.where(F.col("_language.lang_pred") != UNKNOWN).select(*[F.col(f"`{c}`") for c in docs.columns])
+    predicted = docs.select(F.struct("*").alias("row"), language(F.col("text"), prototypes).alias("language"))
+    return predicted.where(F.col("language.lang_pred") != UNKNOWN).select("row.*")

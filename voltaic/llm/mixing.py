@@ -138,8 +138,8 @@ def plan_mix(
 
 def _copies(bucket: Column, key: Column) -> Column:
     """How often a document is taken: whole epochs, and once more if sampled."""
-    sampled = (bucket < F.col("last_bucket")) | ((bucket == F.col("last_bucket")) & (key <= F.col("last_key")))
-    return (F.col("epochs") + F.coalesce(sampled, F.lit(False)).cast("long")).cast("long")
+    sampled = (bucket < F.col("c.last_bucket")) | ((bucket == F.col("c.last_bucket")) & (key <= F.col("c.last_key")))
+    return (F.col("c.epochs") + F.coalesce(sampled, F.lit(False)).cast("long")).cast("long")
 
 
 def mix_counts(docs: DataFrame, **options) -> DataFrame:
@@ -171,6 +171,5 @@ def mix(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     copies = _copies(_bucket(key), key)
     d, c = docs.alias("d"), chosen.alias("c")
     taken = d.join(c, F.col("d.source").eqNullSafe(F.col("c.source"))).where(copies > 0)
-    return taken.select("d.*", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy")).select(
-        *[F.col(f"`{name}`") for name in docs.columns]
-    )
+    row = F.struct(*[F.col(f"d.`{name}`") for name in docs.columns])
+    return taken.select(F.explode(F.array_repeat(row, copies.cast("int"))).alias("row")).select("row.*")
