@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.operators import counts, density, ingest as ingest_ops, sketches, summary
+from voltaic.operators import areas, counts, density, ingest as ingest_ops, sketches, summary
 from voltaic.operators.history import (
+    county_moves,
     latest_snapshot,
     make_trend,
     reload_differences,
@@ -31,7 +32,7 @@ from voltaic.plans.process import process
 from voltaic.plans.refresh import daily_refresh
 from voltaic.schema import VEHICLE_COLUMNS
 from voltaic.session import fresh_dir
-from voltaic.sources.feed import envelope_rows, parse_documents, validate_documents
+from voltaic.sources.feed import envelope_rows, parse_documents, repeated_pages, validate_documents
 from voltaic.sources.tables import (
     read_feed_documents,
     read_raw_records,
@@ -378,3 +379,33 @@ def report_on_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
         return spark.createDataFrame([], "report_name string, n_rows bigint")
     out = f"{fresh_dir(spark, 'report')}/snapshot_date={date[0].isoformat()}"
     return report.build_report(state.select(*VEHICLE_COLUMNS), out)
+
+
+def snapshot_county_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles that changed county between consecutive snapshot dates."""
+    return county_moves(_snapshots(spark, base_dir))
+
+
+# --- areas and repeated pages --------------------------------------------------------
+
+
+def utility_vehicle_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles per electric utility."""
+    return areas.utility_counts(_vehicles(spark, base_dir))
+
+
+def vehicle_map_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles per place of registration."""
+    return areas.map_points(_vehicles(spark, base_dir))
+
+
+def report_filter_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the dashboard's filter counts and return them as stored."""
+    out = f"{fresh_dir(spark, 'dashboard')}/filter_cube"
+    areas.filter_cube(_vehicles(spark, base_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def feed_duplicate_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetches that brought an earlier body of the same page again."""
+    return repeated_pages(spark.read.parquet(f"{base_dir}/feed_polls.parquet"))

@@ -112,6 +112,8 @@ def write_snapshot(
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
         *df.columns,
     )
+    if df.isEmpty():
+        raise ValueError(f"the snapshot for {snapshot_date} has no rows; nothing was written")
     (
         dated.write.format(fmt)
         .mode("overwrite")

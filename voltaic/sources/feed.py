@@ -13,7 +13,7 @@ document must fit in one task; the feed scales by its number of pages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Declared envelope schema: the rows of a page as arrays of cell texts.
@@ -45,6 +45,16 @@ def _is_json_object_text(body: Column) -> Column:
     return body.rlike(r"^[ \t\n\r]*\{")
 
 
+def _read_wrapped(body: Column) -> Column:
+    """``page.data`` of a body as element texts; ``end`` is 1 only if the body is
+    one whole value, as the reader gets past it."""
+    return F.from_json(
+        F.concat(F.lit('{"page":'), body, F.lit(',"end":1}')),
+        "page struct<data: array<string>>, end int",
+        {"allowSingleQuotes": "false"},
+    )
+
+
 def parse_documents(docs: DataFrame, supersede: bool = True) -> DataFrame:
     """Classify every document and parse the bodies that may load.
 
@@ -65,15 +75,21 @@ def parse_documents(docs: DataFrame, supersede: bool = True) -> DataFrame:
     candidate = (F.col("http_status") == OK_STATUS) & F.col("_is_latest").isNotNull()
     parsed = F.when(candidate, F.try_parse_json("body"))
     with_parsed = flagged.withColumn("_json", parsed)
-    is_object = F.col("_json").isNotNull() & _is_json_object_text(F.col("body"))
+    # A variant has a size limit and no room for repeated keys, so a body that
+    # gives none is read once more as text.
+    unread = candidate & F.col("_json").isNull() & _is_json_object_text(F.col("body"))
+    with_parsed = with_parsed.withColumn("_wrapped", F.when(unread, _read_wrapped(F.col("body"))))
+    whole = F.coalesce(F.col("_wrapped.end") == 1, F.lit(False))
+    is_object = (F.col("_json").isNotNull() | whole) & _is_json_object_text(F.col("body"))
     data = F.when(is_object, F.try_variant_get(F.col("_json"), "$.data", ENVELOPE_DATA_TYPE))
     with_data = with_parsed.withColumn("_data", data)
     reason = (
         F.when(F.col("http_status") != OK_STATUS, F.lit("http_status"))
         .when(F.col("_is_latest").isNull(), F.lit("superseded"))
         .when(~is_object, F.lit("bad_json"))
-        .when(F.col("_data").isNull(), F.lit("no_data"))
+        .when(F.col("_data").isNull() & F.col("_wrapped.page.data").isNull(), F.lit("no_data"))
     )
+    text_rows = F.when(whole, F.col("_wrapped.page.data"))
     classified = with_data.select(
         "page_id",
         "source_url",
@@ -83,15 +99,17 @@ def parse_documents(docs: DataFrame, supersede: bool = True) -> DataFrame:
         "body",
         reason.isNull().alias("loaded"),
         reason.alias("reason"),
-        F.when(reason.isNull(), F.size("_data")).alias("n_rows"),
+        F.when(reason.isNull(), F.coalesce(F.size("_data"), F.size(text_rows))).alias("n_rows"),
         F.when(reason.isNull(), F.col("_data")).alias("_data"),
+        F.when(reason.isNull(), text_rows).alias("_text_rows"),
     )
     # Fast path: the whole body read with the declared envelope schema.  It
     # gives null data when any element is not an array; such a page is read
     # element by element from the variant instead.
     fast = F.from_json(F.col("body"), ENVELOPE_SCHEMA)["data"]
     per_element = F.transform("_data", lambda e: F.try_variant_get(e, "$", ROW_CELLS_TYPE))
-    rows = F.when(F.col("loaded"), F.coalesce(fast, per_element))
+    from_text = F.transform("_text_rows", lambda e: F.from_json(e, ROW_CELLS_TYPE))
+    rows = F.when(F.col("loaded"), F.coalesce(from_text, fast, per_element))
     return classified.select(
         "page_id",
         "source_url",
@@ -135,3 +153,18 @@ def envelope_rows(parsed: DataFrame) -> DataFrame:
 def read_envelopes(docs: DataFrame) -> DataFrame:
     """Validate ``docs`` and unnest the loaded ones (see :func:`envelope_rows`)."""
     return envelope_rows(parse_documents(docs))
+
+
+def repeated_pages(docs: DataFrame) -> DataFrame:
+    """Good fetches whose body an earlier fetch of the same URL had byte for byte.
+
+    ``page_id``, ``source_url`` and ``first_page_id``, the earliest such fetch by
+    ``fetched_at``, then ``page_id``.  Bodies are compared by length and SHA-256, so
+    only digests are shuffled.
+    """
+    fetches = docs.where((F.col("http_status") == OK_STATUS) & F.col("body").isNotNull()).select(
+        "page_id", "source_url", "fetched_at", F.octet_length("body").alias("_size"), F.sha2("body", 256).alias("_sha")
+    )
+    same = Window.partitionBy("source_url", "_size", "_sha")
+    first = F.min(F.struct("fetched_at", "page_id")).over(same)["page_id"]
+    return fetches.select("page_id", "source_url", first.alias("first_page_id")).where("page_id != first_page_id")
