@@ -13,7 +13,7 @@ gives one row per line and never all its pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.session import fresh_dir
@@ -48,23 +48,28 @@ def _store_lines(docs: DataFrame, folder: str, min_words: int) -> DataFrame:
     return docs.sparkSession.read.parquet(folder)
 
 
-def _by_rarity(lines: DataFrame) -> Column:
-    """The words of a line, rarest first, as numbers that keep them apart.
+def _by_rarity(lines: DataFrame, folder: str) -> DataFrame:
+    """``lines`` with their words rarest first, as numbers that keep them apart.
 
     Frequencies over all lines are counted in ``_COUNTERS`` counters.  A counter's
     rank replaces its number in the word's hash, so the order of the numbers is
-    that of rarity.
+    that of rarity.  The ranks are stored in ``folder`` as one array.
     """
-    counted = lines.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(_COUNTERS)).alias("counter"))
-    counts = {row["counter"]: row["count"] for row in counted.count().collect()}
-    ranks = [0] * _COUNTERS
-    for rank, counter in enumerate(sorted(range(_COUNTERS), key=lambda c: counts.get(c, 0))):
-        ranks[counter] = rank - _COUNTERS // 2
-    table = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
-    ranked = lambda word: F.shiftleft(F.get(table, F.pmod(word, F.lit(_COUNTERS)).cast("int")), 48).bitwiseOR(
-        F.shiftrightunsigned(word, 16)
-    )
-    return F.sort_array(F.transform("words", ranked))
+    spark = lines.sparkSession
+    words = lines.select(F.explode("words").alias("word"))
+    counts = words.groupBy(F.pmod("word", F.lit(_COUNTERS)).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    every = spark.range(_COUNTERS).join(counts, "id", "left")
+    place = F.row_number().over(Window.orderBy(F.coalesce("n", F.lit(0)), "id")) - 1 - _COUNTERS // 2
+    pairs = F.sort_array(F.collect_list(F.struct("id", F.col("place").cast("long").alias("place"))))
+    every.withColumn("place", place).agg(pairs["place"].alias("ranks")).write.parquet(folder)
+    ranks = spark.read.parquet(folder).agg(F.first("ranks")).scalar()
+
+    def ranked(ranks: Column) -> Column:
+        rank = lambda word: F.get(ranks, F.pmod(word, F.lit(_COUNTERS)).cast("int"))
+        return F.transform("words", lambda word: F.shiftleft(rank(word), 48).bitwiseOR(F.shiftrightunsigned(word, 16)))
+
+    words = F.sort_array(F.transform(F.array("ranks"), ranked)[0])
+    return lines.withColumn("ranks", ranks).select("place", "bits", F.size("words").alias("size"), words.alias("words"))
 
 
 def _prefixes(sets: DataFrame, similarity: float, *more: str) -> DataFrame:
@@ -101,7 +106,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     folder = fresh_dir(docs.sparkSession, "lines")
     lines = _store_lines(docs, f"{folder}/lines", min_words)
     firsts = lines.groupBy("set", "bits", F.size("words").alias("size")).agg(F.min("place").alias("place"))
-    ranked = lines.select("place", "bits", F.size("words").alias("size"), _by_rarity(lines).alias("words"))
+    ranked = _by_rarity(lines, f"{folder}/ranks")
     each = ["place", "bits", "size", F.posexplode("prefix").alias("at", "word")]
 
     sets = _prefixes(ranked, similarity).join(firsts.select("place"), "place", "left_semi")
