@@ -115,7 +115,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     a, b = rare.alias("a"), rare.alias("b")
     later = a.join(b, near & (F.col("b.place") < F.col("a.place")), "left_semi").select("place")
     earlier = a.join(b, near & (F.col("b.place") > F.col("a.place")), "left_semi").select("place")
-    suspects = later.unionByName(earlier).distinct()
+    later.unionByName(earlier).distinct().write.parquet(f"{folder}/suspects")
+    # Read back, their size is known, and a small table doesn't move the lines.
+    suspects = docs.sparkSession.read.parquet(f"{folder}/suspects")
     whole = _prefixes(ranked, similarity, "words").join(suspects, "place", "left_semi")
     whole = whole.select(*each, "words").repartition("word")
     a, b = whole.alias("a"), whole.alias("b")
