@@ -25,7 +25,7 @@ def test_cli_jobs(spark, sf0001):
     ))
     assert out["n_rows"] == spark.read.parquet(f"{work}/vehicles").count()
     out = run(spark, _parser().parse_args(
-        ["upsert", "--feed", t("feed_documents"), "--table", f"{work}/vehicles", "--staging", f"{work}/staging"]
+        ["upsert", "--feed", t("feed_documents"), "--table", f"{work}/vehicles"]
     ))
     assert out["rows"] > 0
     out = run(spark, _parser().parse_args(["history", "--snapshots", t("registration_snapshots"), "--out", f"{work}/history"]))

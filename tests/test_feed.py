@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
 from voltaic.functions.cells import int_cell_invalid, int_cell_value
 from voltaic.operators.ingest import classify_rows, integer_cell_texts, outcome_summary
 from voltaic.schema import FEED_DOCUMENT_SCHEMA, VEHICLE_COLUMNS
-from voltaic.sources.feed import envelope_rows, parse_documents, validate_documents
+from voltaic.sources.feed import read_envelopes, validate_documents
 
 T0 = dt.datetime(2025, 4, 1, 0, 0)
 
@@ -65,7 +66,7 @@ def test_validation_reasons(docs):
 
 
 def test_envelope_cells_as_text(docs):
-    rows = {(r["page_id"], r["row_pos"]): r for r in envelope_rows(parse_documents(docs)).collect()}
+    rows = {(r["page_id"], r["row_pos"]): r for r in read_envelopes(docs).collect()}
     assert set(rows) == {(2, 0), (2, 1), (10, 0), (10, 1), (10, 2), (10, 3)}
     cells = rows[(2, 0)]["cells"]
     assert rows[(2, 0)]["n_cells"] == 26
@@ -76,7 +77,7 @@ def test_envelope_cells_as_text(docs):
 
 
 def test_classification_and_typing(docs):
-    classified = classify_rows(envelope_rows(parse_documents(docs)))
+    classified = classify_rows(read_envelopes(docs))
     got = {(r["page_id"], r["row_pos"]): r for r in classified.collect()}
     ok = got[(2, 1)]
     assert ok["reason"] is None and ok["dol_vehicle_id"] == 7 and ok["model_year"] == 2021
@@ -128,12 +129,33 @@ def test_integer_cell_rule(spark, text, value, valid):
 
 
 def test_integer_cell_texts_counts_every_position(docs):
-    rows = envelope_rows(parse_documents(docs))
+    rows = read_envelopes(docs)
     got = {r["cell_text"]: (r["value"], r["valid"], r["n_cells"]) for r in integer_cell_texts(rows).collect()}
     assert got["N/A"] == (None, False, 1)
     assert got["0"][2] >= 3 and got[""] == (None, True, 4)
 
 
 def test_typed_columns_are_the_vehicle_columns(docs):
-    classified = classify_rows(envelope_rows(parse_documents(docs)))
+    classified = classify_rows(read_envelopes(docs))
     assert [c for c in classified.columns if c in VEHICLE_COLUMNS] == VEHICLE_COLUMNS
+
+
+def test_page_bodies_are_never_shuffled(spark, docs):
+    """Also when the list of latest pages is too large to broadcast."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        for result in (read_envelopes(docs), validate_documents(docs)):
+            text = result._jdf.queryExecution().explainString(
+                spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+            )
+            exchanges = [part for part in text.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+            assert exchanges and not any(re.search(r"\b(body|_rows|_data)#", part) for part in exchanges)
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

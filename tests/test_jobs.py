@@ -17,7 +17,8 @@ from voltaic.plans.process import process
 from voltaic.plans.refresh import daily_refresh, latest_report_dir
 from voltaic.plans.report import REPORT
 from voltaic.schema import FEED_DOCUMENT_SCHEMA, VEHICLE_COLUMNS
-from voltaic.sinks.tables import overwrite_table, staged_replace, write_snapshot
+from voltaic.sinks import tables as sinks
+from voltaic.sinks.tables import overwrite_table, write_snapshot
 from voltaic.sources.tables import read_feed_documents, read_raw_records, read_registrations, read_snapshots, table_path
 
 
@@ -51,15 +52,33 @@ def test_empty_load_writes_nothing(spark):
     assert not os.path.exists(f"{work}/vehicles") and not os.path.exists(f"{work}/rejects")
 
 
-def test_overwrite_refuses_own_input(spark, sf001):
+def test_table_replaced_from_its_own_rows(spark, sf001):
     work = scratch()
     v = read_registrations(spark, table_path(sf001, "registrations"))
     overwrite_table(v, f"{work}/t")
-    copy = spark.read.parquet(f"{work}/t")
-    with pytest.raises(ValueError):
-        overwrite_table(copy.where(F.col("make").isNotNull()), f"{work}/t")
-    staged = staged_replace(copy.where(F.col("make") == "VOLTARA"), f"{work}/t", f"{work}/staging")
-    assert spark.read.parquet(f"{work}/t").count() == staged.count() > 0
+    overwrite_table(spark.read.parquet(f"{work}/t").where(F.col("make") == "VOLTARA"), f"{work}/t")
+    assert spark.read.parquet(f"{work}/t").count() == v.where(F.col("make") == "VOLTARA").count() > 0
+
+
+@pytest.mark.parametrize("fails_at", ["write", "first move", "second move"])
+def test_failed_replacement_keeps_the_old_table(spark, monkeypatch, fails_at):
+    work = scratch()
+    overwrite_table(spark.range(5), f"{work}/t")
+    new = spark.range(9)
+    if fails_at == "write":
+        new = new.select(F.raise_error(F.lit("made-up failure for the test")).alias("id"))
+    moves, move = [], sinks._move
+
+    def failing_move(session, source, target):
+        moves.append(source)
+        if fails_at == ("first move", "second move", None)[min(len(moves) - 1, 2)]:
+            raise OSError("made-up failure for the test")
+        move(session, source, target)
+
+    monkeypatch.setattr(sinks, "_move", failing_move)
+    with pytest.raises(Exception, match="made-up failure"):
+        overwrite_table(new, f"{work}/t")
+    assert spark.read.parquet(f"{work}/t").count() == 5
 
 
 def test_process_job(spark, sf001):

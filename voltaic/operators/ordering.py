@@ -64,3 +64,18 @@ def number_rows(
     )
     numbered = tagged.join(F.broadcast(offsets), "_part")
     return numbered.select((F.col("_offset") + F.col("_mid") - F.col("_base") + 1).alias(name), *keep)
+
+
+def with_earlier_max(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """Rows of ``df`` with the greatest ``value`` of all rows before them in ``order``.
+
+    Sorted ranges are handled in parallel; each also starts from the greatest
+    value of the ranges before it, one row per range.  The first row gets null.
+    """
+    ranged = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranges = ranged.groupBy("_part").agg(F.max(value).alias("_max"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select("_part", F.max("_max").over(earlier).alias("_start"))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = ranged.join(F.broadcast(starts), "_part")
+    return joined.select(*df.columns, F.greatest("_start", F.max(value).over(inside)).alias(name))

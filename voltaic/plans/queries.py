@@ -32,7 +32,14 @@ from voltaic.plans.process import process
 from voltaic.plans.refresh import daily_refresh
 from voltaic.schema import VEHICLE_COLUMNS
 from voltaic.session import fresh_dir
-from voltaic.sources.feed import envelope_rows, parse_documents, repeated_pages, validate_documents
+from voltaic.sources.feed import (
+    envelope_rows,
+    keep_latest,
+    parse_documents,
+    read_envelopes,
+    repeated_pages,
+    validate_documents,
+)
 from voltaic.sources.tables import (
     read_feed_documents,
     read_raw_records,
@@ -240,7 +247,7 @@ def validate_feed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_feed_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per element of every loaded page's data array."""
-    return envelope_rows(parse_documents(_docs(spark, base_dir)))
+    return read_envelopes(_docs(spark, base_dir))
 
 
 def ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,9 +272,9 @@ def ingest_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_page_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted and rejected rows per loaded feed page."""
-    parsed = parse_documents(_docs(spark, base_dir))
-    classified = ingest_ops.classify_rows(envelope_rows(parsed))
-    return ingest_ops.page_quality(parsed, classified)
+    docs = _docs(spark, base_dir)
+    rows = envelope_rows(parse_documents(docs), ["source_url"], empty_pages=True)
+    return keep_latest(ingest_ops.page_quality(ingest_ops.classify_rows(rows)), docs)
 
 
 def integer_cell_parse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Writers: table overwrite, dated snapshots, staged replace and load metrics."""
+"""Writers: table replacement, dated snapshots and load metrics."""
 
 from voltaic.sinks.tables import (
     append_load_audit,
     file_metrics,
     overwrite_table,
-    staged_replace,
     write_snapshot,
     write_with_metrics,
 )
@@ -13,7 +12,6 @@ __all__ = [
     "append_load_audit",
     "file_metrics",
     "overwrite_table",
-    "staged_replace",
     "write_snapshot",
     "write_with_metrics",
 ]

@@ -1,56 +1,63 @@
 """Table writers.
 
-Plain Parquet has no transaction log, so an overwrite that fails midway loses
-the old table.  The writers therefore never overwrite a path the written
-DataFrame reads from, stage a result before replacing a table it was computed
-from, and keep dated snapshots as date partitions so a reload replaces only
-its own date.
+Plain Parquet has no transaction log, so a table is never written over in place.
+The new rows are written in full to a folder beside it, which then takes its
+name; until that moment readers see the old table.  The old folder is kept under
+another name, as the writers delete nothing that they did not make.  Dated
+snapshots are date partitions, so a reload replaces only its own date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+#: Formats without a transaction log of their own.
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
-def _normalise(path: str) -> str:
-    """A comparable form of a path or URI: local file URIs become plain paths."""
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return os.path.normpath(parsed.path)
-    return path.rstrip("/")
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``target`` must not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(path(target)) or not store.rename(path(source), path(target)):
+        raise OSError(f"could not move {source} to {target}")
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    target = _normalise(path) + "/"
-    return any(_normalise(f).startswith(target) for f in df.inputFiles())
 
-
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Create the table at ``path`` or replace all its rows."""
-    if _reads_from(df, path):
-        raise ValueError(f"refusing to overwrite {path}: the result reads from it; use staged_replace")
-    df.write.format(fmt).mode("overwrite").save(path)
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
-def staged_replace(df: DataFrame, path: str, staging_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df``, which may read from it.
+def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Create the table at ``path`` or replace all its rows.
 
-    The result is first written in full to a new folder under
-    ``staging_dir``; a failure there leaves the old table untouched.  The table
-    is then overwritten from the staged copy, which stays available if that
-    second step is interrupted.  Returns the staged copy.
+    ``df`` may read from the table itself.  A failure at any step leaves the old
+    table in place.  After a replacement the old files are in the folder
+    ``_<name>.old-<id>`` beside the table, hidden from Spark's readers, for their
+    owner to remove.  Needs storage that renames folders, such as HDFS; formats
+    with a transaction log, such as Delta, do their own overwrite.
     """
-    stage = f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.format(fmt).mode("overwrite").save(stage)
-    staged = df.sparkSession.read.format(fmt).load(stage)
-    staged.write.format(fmt).mode("overwrite").save(path)
-    return staged
+    if fmt not in FILE_FORMATS:
+        df.write.format(fmt).mode("overwrite").save(path)
+        return
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    parent, _, name = path.rstrip("/").rpartition("/")
+    beside = f"{parent}/_{name}" if parent else f"_{name}"
+    new, old = f"{beside}.new-{run}", f"{beside}.old-{run}"
+    df.write.format(fmt).save(new)
+    replaces = _exists(spark, path)
+    if replaces:
+        _move(spark, path, old)
+    try:
+        _move(spark, new, path)
+    except Exception:
+        if replaces:
+            _move(spark, old, path)
+        raise
 
 
 def write_with_metrics(df: DataFrame, path: str, fmt: str = "parquet") -> dict:
@@ -72,11 +79,13 @@ def file_metrics(spark: SparkSession, path: str, fmt: str = "parquet") -> dict:
 
     Files are listed with the ``binaryFile`` source, selecting only path and
     length so no file content is read; files without rows count too.
-    Hidden files (``_SUCCESS``, checksums) are skipped by the listing.
+    Hidden files (``_SUCCESS``, checksums) are skipped by the listing.  Table
+    formats with a log, such as Delta, keep their rows in Parquet files.
     """
+    suffix = fmt if fmt in FILE_FORMATS else "parquet"
     listing = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*.{fmt}")
+        .option("pathGlobFilter", f"*.{suffix}")
         .option("recursiveFileLookup", "true")
         .load(path)
         .agg(F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("n_bytes"))

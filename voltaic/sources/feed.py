@@ -9,10 +9,16 @@ with an element that is not an array falls back to reading each element of
 the variant separately.  Parsing runs in the JVM on the executors, one
 document per row, so no document passes through the driver.  A single
 document must fit in one task; the feed scales by its number of pages.
+
+Bodies are parsed in the tasks that read them and are never shuffled.  Whether
+a page was fetched again later is decided on page metadata, and its result is
+applied to what was parsed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,10 +42,19 @@ def latest_fetches(docs: DataFrame) -> DataFrame:
         docs.where(F.col("http_status") == OK_STATUS)
         .groupBy("source_url")
         .agg(F.max(F.struct("fetched_at", "page_id")).alias("_latest"))
-        .select(F.col("_latest.page_id").alias("page_id"), F.lit(True).alias("_is_latest"))
+        .select(F.col("_latest.page_id").alias("page_id"))
     )
 
 
+def keep_latest(parsed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``parsed``, which has a ``page_id``, from the latest good fetches of ``docs``.
+
+    An inner join, as Spark would move a semi-join below the unnesting of rows
+    and so shuffle whole pages.
+    """
+    return parsed.join(latest_fetches(docs), "page_id").select(parsed.columns)
+
+
 def _is_json_object_text(body: Column) -> Column:
     # A valid JSON text whose first non-blank character is '{' is an object.
     return body.rlike(r"^[ \t\n\r]*\{")
@@ -55,26 +70,19 @@ def _read_wrapped(body: Column) -> Column:
     )
 
 
-def parse_documents(docs: DataFrame, supersede: bool = True) -> DataFrame:
+def parse_documents(docs: DataFrame) -> DataFrame:
     """Classify every document and parse the bodies that may load.
 
     Returns the metadata columns plus ``loaded``, ``reason``, ``n_rows`` and
     ``_rows`` (the envelope rows as ``array<array<string>>``, an element null
     when it is not an array; null unless loaded).
     ``reason`` is the first that applies: ``http_status`` (status not 200),
-    ``superseded`` (a later status-200 fetch of the same URL exists),
     ``bad_json`` (body null or not one valid JSON object) or ``no_data`` (no
-    ``data`` key, or its value is not an array).  With ``supersede=False``
-    the superseded check is skipped, for callers that decide it later over a
-    longer history (the streaming ingest).
+    ``data`` key, or its value is not an array).  Later fetches of the same URL
+    play no part here; see :func:`keep_latest`.
     """
-    if supersede:
-        flagged = docs.join(latest_fetches(docs), "page_id", "left")
-    else:
-        flagged = docs.withColumn("_is_latest", F.lit(True))
-    candidate = (F.col("http_status") == OK_STATUS) & F.col("_is_latest").isNotNull()
-    parsed = F.when(candidate, F.try_parse_json("body"))
-    with_parsed = flagged.withColumn("_json", parsed)
+    candidate = F.col("http_status") == OK_STATUS
+    with_parsed = docs.withColumn("_json", F.when(candidate, F.try_parse_json("body")))
     # A variant has a size limit and no room for repeated keys, so a body that
     # gives none is read once more as text.
     unread = candidate & F.col("_json").isNull() & _is_json_object_text(F.col("body"))
@@ -85,7 +93,6 @@ def parse_documents(docs: DataFrame, supersede: bool = True) -> DataFrame:
     with_data = with_parsed.withColumn("_data", data)
     reason = (
         F.when(F.col("http_status") != OK_STATUS, F.lit("http_status"))
-        .when(F.col("_is_latest").isNull(), F.lit("superseded"))
         .when(~is_object, F.lit("bad_json"))
         .when(F.col("_data").isNull() & F.col("_wrapped.page.data").isNull(), F.lit("no_data"))
     )
@@ -124,35 +131,48 @@ def parse_documents(docs: DataFrame, supersede: bool = True) -> DataFrame:
 
 
 def validate_documents(docs: DataFrame) -> DataFrame:
-    """One row per document: ``page_id, source_url, http_status, loaded, reason, n_rows``."""
-    return parse_documents(docs).select(
-        "page_id", "source_url", "http_status", "loaded", "reason", "n_rows"
+    """One row per document: ``page_id, source_url, http_status, loaded, reason, n_rows``.
+
+    Besides the reasons of :func:`parse_documents`, a good fetch is ``superseded``
+    if a later status-200 fetch of its URL exists, whatever its body.
+    """
+    latest = latest_fetches(docs).withColumn("_latest", F.lit(True))
+    pages = parse_documents(docs).drop("_rows").join(latest, "page_id", "left")
+    superseded = (F.col("http_status") == OK_STATUS) & F.col("_latest").isNull()
+    return pages.select(
+        "page_id",
+        "source_url",
+        "http_status",
+        (F.col("loaded") & ~superseded).alias("loaded"),
+        F.when(superseded, F.lit("superseded")).otherwise(F.col("reason")).alias("reason"),
+        F.when(~superseded, F.col("n_rows")).alias("n_rows"),
     )
 
 
-def envelope_rows(parsed: DataFrame) -> DataFrame:
+def envelope_rows(parsed: DataFrame, tags: Sequence[str] = (), empty_pages: bool = False) -> DataFrame:
     """One row per element of the ``data`` array of every loaded document.
 
-    Input is :func:`parse_documents` output.  Returns ``page_id, row_pos,
-    n_cells, cells``: a JSON string cell keeps its text unchanged, numbers and
+    Input is :func:`parse_documents` output.  Returns ``page_id``, the page
+    columns named in ``tags``, and ``row_pos, n_cells, cells``; with
+    ``empty_pages``, a page without elements gives one row of nulls.  A JSON string cell keeps its text unchanged, numbers and
     booleans give their JSON text, nested values their compact JSON, and JSON
     null gives null.  ``cells`` and ``n_cells`` are null when the element is not
     an array.
     """
-    rows = parsed.where(F.col("loaded")).select(
-        "page_id", F.posexplode("_rows").alias("row_pos", "cells")
-    )
+    explode = F.posexplode_outer if empty_pages else F.posexplode
+    rows = parsed.where(F.col("loaded")).select("page_id", *tags, explode("_rows").alias("row_pos", "cells"))
     return rows.select(
         "page_id",
+        *tags,
         F.col("row_pos").cast("int").alias("row_pos"),
         F.when(F.col("cells").isNotNull(), F.size("cells")).cast("int").alias("n_cells"),
         "cells",
     )
 
 
-def read_envelopes(docs: DataFrame) -> DataFrame:
-    """Validate ``docs`` and unnest the loaded ones (see :func:`envelope_rows`)."""
-    return envelope_rows(parse_documents(docs))
+def read_envelopes(docs: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
+    """Rows of the latest good fetch of every URL (see :func:`envelope_rows`)."""
+    return keep_latest(envelope_rows(parse_documents(docs), tags), docs)
 
 
 def repeated_pages(docs: DataFrame) -> DataFrame:
