@@ -26,6 +26,7 @@ from voltaic.operators.history import (
 )
 from voltaic.operators.impute import impute_range
 from voltaic.operators.merge import reconcile
+from voltaic.operators.polls import header_check
 from voltaic.plans import report
 from voltaic.plans.ingest import classify_feed, ingest
 from voltaic.plans.process import process
@@ -416,3 +417,8 @@ def report_filter_cube(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_duplicate_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fetches that brought an earlier body of the same page again."""
     return repeated_pages(spark.read.parquet(f"{base_dir}/feed_polls.parquet"))
+
+
+def feed_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether page headers can be trusted to skip unchanged pages."""
+    return header_check(spark.read.parquet(table_path(base_dir, "feed_polls")))

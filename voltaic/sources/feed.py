@@ -70,10 +70,10 @@ def _read_wrapped(body: Column) -> Column:
     )
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
+def parse_documents(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Classify every document and parse the bodies that may load.
 
-    Returns the metadata columns plus ``loaded``, ``reason``, ``n_rows`` and
+    Returns the metadata columns, those named in ``keep``, and ``loaded``, ``reason``, ``n_rows`` and
     ``_rows`` (the envelope rows as ``array<array<string>>``, an element null
     when it is not an array; null unless loaded).
     ``reason`` is the first that applies: ``http_status`` (status not 200),
@@ -104,6 +104,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         "landed_at",
         "http_status",
         "body",
+        *keep,
         reason.isNull().alias("loaded"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.coalesce(F.size("_data"), F.size(text_rows))).alias("n_rows"),
@@ -123,6 +124,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         "fetched_at",
         "landed_at",
         "http_status",
+        *keep,
         "loaded",
         "reason",
         "n_rows",
