@@ -28,6 +28,7 @@ from voltaic.operators.impute import impute_range
 from voltaic.operators.merge import reconcile
 from voltaic.operators.polls import header_check
 from voltaic.plans import report
+from voltaic.plans.backfill import backfill_snapshots
 from voltaic.plans.ingest import classify_feed, ingest
 from voltaic.plans.process import process
 from voltaic.plans.refresh import daily_refresh
@@ -422,3 +423,8 @@ def feed_duplicate_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether page headers can be trusted to skip unchanged pages."""
     return header_check(spark.read.parquet(table_path(base_dir, "feed_polls")))
+
+
+def backfill_daily_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store each past day's snapshot from the pages landed by then, and what changed."""
+    return backfill_snapshots(_docs(spark, base_dir), fresh_dir(spark, "backfill"))

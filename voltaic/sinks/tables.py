@@ -106,6 +106,17 @@ def append_load_audit(
     return row
 
 
+def write_dates(dated: DataFrame, root: str, fmt: str = "parquet") -> None:
+    """Store rows with a ``snapshot_date``, replacing the dates that occur and no others."""
+    (
+        dated.write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .save(root)
+    )
+
+
 def write_snapshot(
     df: DataFrame, root: str, snapshot_date: dt.date, loaded_at: dt.datetime, fmt: str = "parquet"
 ) -> DataFrame:
@@ -123,11 +134,5 @@ def write_snapshot(
     )
     if df.isEmpty():
         raise ValueError(f"the snapshot for {snapshot_date} has no rows; nothing was written")
-    (
-        dated.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .save(root)
-    )
+    write_dates(dated, root, fmt)
     return df.sparkSession.read.format(fmt).load(root).where(F.col("snapshot_date") == F.lit(snapshot_date))
