@@ -166,7 +166,7 @@ def test_fingerprints(docs, texts):
 
 def test_repeated_lines(docs, texts):
     sets = [(i, k, set(line.split())) for i, t in enumerate(texts) for k, line in enumerate((t or "").split("\n"))]
-    sets = [row for row in sets if len(row[2]) >= 5]
+    sets = [row for row in sets if row[2]]
     want = {
         (i, k) for at, (i, k, a) in enumerate(sets) if any(5 * len(a & b) >= 4 * len(a | b) for _, _, b in sets[:at])
     }
@@ -176,6 +176,13 @@ def test_repeated_lines(docs, texts):
         assert (row[1] or "") == "\n".join(kept)
 
 
+def test_short_lines_are_compared_too(spark):
+    """Made-up lines of one to five words, and blank ones, which stay."""
+    rows = [(1, "Menu\n\na b c d\nx y"), (2, "a b c d e\n\nMenu\n \nx z"), (3, "y x\nMenu Menu\na b c")]
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(2, 0), (2, 2), (3, 0), (3, 1)]
+
+
 @pytest.mark.parametrize("kinds", [2000, 0])
 def test_repeats(docs, texts, monkeypatch, kinds):
     monkeypatch.setattr(repeats, "SEGMENTS", kinds)

@@ -93,15 +93,15 @@ def _may_match(similarity: float) -> Column:
     )
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that an earlier one resembles.
 
     Lines are ordered by document id and place in it, null ids first.  Similar
     means that the sets of words, separated by ASCII white space, have a Jaccard
-    similarity of ``similarity`` or more.  Lines of fewer than ``min_words``
-    different words are left alone, and so are null and empty texts.  Rows that
-    repeat an id count as one document, so equal lines at the same place in them
-    stay.  Only ``doc_id`` and ``text`` are read.
+    similarity of ``similarity`` or more.  Lines without words are left alone, and
+    so are those of fewer than ``min_words`` different words and null texts.  Rows
+    that repeat an id count as one document, so equal lines at the same place in
+    them stay.  Only ``doc_id`` and ``text`` are read.
     """
     folder = fresh_dir(docs.sparkSession, "lines")
     lines = _store_lines(docs, f"{folder}/lines", min_words)
@@ -109,7 +109,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     ranked = _by_rarity(lines, f"{folder}/ranks")
     each = ["place", "bits", "size", F.posexplode("prefix").alias("at", "word")]
 
-    sets = _prefixes(ranked, similarity).join(firsts.select("place"), "place", "left_semi")
+    # A smaller set is similar only to its equals, which ``firsts`` holds as one.
+    joined = firsts.where(F.col("size") * (1 - similarity) >= similarity - 1e-9).select("place")
+    sets = _prefixes(ranked, similarity).join(joined, "place", "left_semi")
     rare = sets.select(*each).repartition("word")
     near = _may_match(similarity)
     a, b = rare.alias("a"), rare.alias("b")
