@@ -91,6 +91,17 @@ def test_near_duplicates(docs, texts):
     assert {r["doc_id"] for r in simhash.drop_near_duplicates(docs).collect()} == set(least)
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    """Made-up texts, some of them loaded twice or without an id."""
+    a, b, c, d = "red cat sat down", "one big old tree", "we went home late", "rain fell all day"
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (2, c), (3, d), (3, d), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    exact_left = [(r["doc_id"], r["text"] or "") for r in exact.drop_duplicates(docs).collect()]
+    assert sorted(exact_left, key=repr) == sorted([(2, a), (None, b), (2, c), (3, d), (4, "")], key=repr)
+    near_left = [(r["doc_id"], r["text"] or "") for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(near_left, key=repr) == sorted([(1, a), (None, b), (2, c), (3, d), (4, "")], key=repr)
+
+
 @pytest.mark.parametrize("slices", [2, 3, 5])
 @pytest.mark.parametrize("shard", [20_000, 20])
 def test_links_connect_all_close_fingerprints(spark, monkeypatch, slices, shard):

@@ -131,10 +131,22 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     )
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one, so that added ones can't clash with them."""
+    return F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+
+
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without exact copies, in its own columns.  Rows that share both
-    id and text stay together."""
-    dropped = duplicate_groups(docs).where("not kept").select("doc_id", "digest").distinct()
+    """``docs`` with one row of each text, in its own columns.  Of rows that share
+    both id and text, or have the text and no id, any one stays."""
+    keys = duplicate_groups(docs).groupBy("doc_id", "digest")
+    folder = fresh_dir(docs.sparkSession, "copies")
+    keys.agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1").write.parquet(folder)
+    # Read back, their size is known, and a small table doesn't move the texts.
+    marked = docs.sparkSession.read.parquet(folder)
     digest = sha256(F.coalesce("d.text", F.lit("")))
     same = (digest == F.col("x.digest")) & F.col("d.doc_id").eqNullSafe(F.col("x.doc_id"))
-    return docs.alias("d").join(dropped.alias("x"), same, "left_anti")
+    single = docs.alias("d").join(marked.alias("x"), same, "left_anti")
+    tied = docs.alias("d").join(marked.where("kept").alias("x"), same, "left_semi").select(whole_row(docs))
+    one = tied.groupBy("row.doc_id", F.coalesce("row.text", F.lit(""))).agg(F.first("row").alias("row"))
+    return single.unionByName(one.select("row.*"))

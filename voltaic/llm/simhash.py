@@ -23,6 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltaic.llm.exact import whole_row
+from voltaic.session import fresh_dir
+
 SLICES = 5
 #: Fingerprints that are compared with each other in one task.
 SHARD = 20_000
@@ -194,18 +197,41 @@ def near_duplicates(docs: DataFrame, bits: int = 4, words: int = 4, slices: int
     ``component_id`` unless a group has an id.  Only ``doc_id`` and ``text``
     are read; an empty table gives an empty result.
     """
+    return _grouped(docs, bits, words, slices).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, bits: int, words: int, slices: int = SLICES) -> DataFrame:
+    """:func:`near_duplicates` and whether a row is the one of its group that stays;
+    rows that share id and fingerprint are alike in this."""
     rows = docs.select("doc_id", simhash(F.col("text"), words).alias("fingerprint")).checkpoint()
     prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     nodes = components(near_links(prints, bits, slices)).withColumnRenamed("node", "fingerprint")
     placed = prints.join(nodes, "fingerprint", "left").withColumn("least", F.coalesce("least", "fingerprint"))
-    groups = placed.groupBy("least").agg(F.min("least_id").alias("component_id"))
-    classes = placed.select("fingerprint", "least").join(groups, "least").select("fingerprint", "component_id")
-    return rows.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Ids come before null ones.
+    first = F.min(F.struct(F.isnull("least_id"), F.col("least_id").alias("id"), F.col("fingerprint").alias("print")))
+    groups = placed.groupBy("least").agg(first.alias("first"))
+    classes = placed.select("fingerprint", "least").join(groups, "least").select("fingerprint", "first")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.id")) & (F.col("fingerprint") == F.col("first.print"))
+    return rows.join(classes, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("first.id").alias("component_id"), stays.alias("kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, bits: int = 4, words: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the
-    least id, in its own columns.  Rows without an id, or that repeat the id that
-    stays, are kept."""
-    dropped = near_duplicates(docs, bits, words).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, one with the least id,
+    in its own columns.  A row without an id stays only if its group has none."""
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "near")
+    _grouped(docs, bits, words).groupBy("doc_id", "fingerprint", "kept").count().write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    ids = rows.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.sum("count").alias("n"))
+    ids.where("not kept or n > 1").write.parquet(f"{folder}/ids")
+    # An id tells its row, unless it repeats; then the fingerprint does, too.
+    marked = spark.read.parquet(f"{folder}/ids")
+    same = F.col("d.doc_id").eqNullSafe(F.col("x.doc_id"))
+    single = docs.alias("d").join(marked.alias("x"), same, "left_anti")
+    tied = docs.alias("d").join(marked.where("kept").alias("x"), same, "left_semi").select(whole_row(docs))
+    tied = tied.withColumn("fingerprint", simhash(F.col("row.text"), words))
+    same = F.col("t.row.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("t.fingerprint") == F.col("k.fingerprint"))
+    staying = tied.alias("t").join(rows.where("kept").alias("k"), same, "left_semi")
+    one = staying.groupBy("row.doc_id", "fingerprint").agg(F.first("row").alias("row"))
+    return single.unionByName(one.select("row.*"))
