@@ -155,6 +155,16 @@ def test_packing(docs, texts):
     assert 2048 * len(sequences) - len(seen) < 2048 * docs.rdd.getNumPartitions()
 
 
+@pytest.mark.parametrize("weight", [0.05, 0.3, 1.0])
+def test_sampling_buckets_are_small_for_any_weight(spark, weight):
+    key = mixing._sampling_key(F.col("id"), F.lit("text"), F.lit(weight), 17)
+    buckets = spark.range(100_000).select(key.alias("key")).groupBy(mixing._bucket(F.col("key")).alias("bucket"))
+    rows = buckets.agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).collect()
+    assert max(r["n"] for r in rows) < 200
+    rows.sort(key=lambda r: r["bucket"])
+    assert all(a["high"] < b["low"] for a, b in zip(rows, rows[1:], strict=False))
+
+
 def _shingles(text):
     words = (text or "").split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

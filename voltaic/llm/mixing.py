@@ -43,7 +43,14 @@ def _sampling_key(doc_id: Column, text: Column, weight: Column, seed: int) -> Co
 
 
 def _bucket(key: Column) -> Column:
-    return F.floor((1 - F.exp(-key)) * BUCKETS).cast("int")
+    """Range of a key, on a logarithmic scale from e**-12 to e**7.
+
+    A weight only shifts a key's logarithm, so whatever the weights, no range
+    gets more than about 1 in 2000 documents.
+    """
+    place = F.floor((F.log(key) + 12) / 19 * BUCKETS)
+    # The logarithm of 0 is null, which greatest() passes over.
+    return F.least(F.greatest(place, F.lit(0)), F.lit(BUCKETS - 1)).cast("int")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], ratio: float, max_epochs: float) -> DataFrame:
