@@ -256,6 +256,17 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert all(0 <= r[0] <= 1 for r in odd.select(quality.quality_score(F.col("text"), model)).collect())
 
 
+def test_quality_tells_texts_of_one_shape_by_their_words(spark):
+    """Made-up prose and keyword spam, with words of the same lengths."""
+    rng = random.Random(4)
+    words = [["cheap", "pills", "bonus", "casino"], ["river", "stone", "cloud", "meadow"]]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=40)), i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality.learn_quality(docs.where("doc_id < 200"), docs.where("doc_id < 200"))
+    judged = docs.where("doc_id >= 200").select("label", quality.quality_score(F.col("text"), model).alias("q")).collect()
+    assert sum((r["q"] >= 0.5) == bool(r["label"]) for r in judged) >= 98
+
+
 def test_empty_tables(spark, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert language.learn_languages(empty) == {}

@@ -1,7 +1,8 @@
 """Text quality by voting among the nearest labelled documents.
 
-A text is described by its shape: runs of letters, digits and symbols, counted
-as n-grams of character classes, and how often its strings repeat.  A singular
+A text is described by its words, counted by hash, and by its shape: runs of
+letters, digits and symbols, counted as n-grams of character classes, and how
+often its strings repeat.  A singular
 value decomposition of the labelled documents' counts gives a latent space.
 Every document is compared there with all labelled vectors by exact cosine, in
 blocks, and the nearest vote with their similarity as weight.
@@ -9,17 +10,21 @@ blocks, and the nearest vote with their similarity as weight.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TERMS = 2048
 _SPECTRUM = 8
+_WORDS = 512
+_SIZE = _TERMS + _SPECTRUM + _WORDS
 _CLASSES = 40
 _BATCH = 256
 
@@ -56,10 +61,10 @@ def _classes() -> np.ndarray:
 
 
 def _features(text: str) -> np.ndarray:
-    """Log-scaled counts of class n-grams, and the spectrum of repeats."""
+    """Log-scaled counts of class n-grams, the spectrum of repeats, and words."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     shape = _classes()[np.minimum(points, 0xFFFF)].astype(np.int64)
-    out = np.zeros(_TERMS + _SPECTRUM, np.float32)
+    out = np.zeros(_SIZE, np.float32)
     if not len(shape):
         return out
     # Runs of one class count as one, so that a word's length doesn't matter.
@@ -77,7 +82,12 @@ def _features(text: str) -> np.ndarray:
         edges = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1], [True])))
         repeats = np.diff(edges)
         size = np.minimum(np.log2(repeats).astype(int), _SPECTRUM - 1)
-        out[_TERMS:] = 10 * np.bincount(size, weights=repeats, minlength=_SPECTRUM) / len(codes)
+        out[_TERMS : _TERMS + _SPECTRUM] = 10 * np.bincount(size, weights=repeats, minlength=_SPECTRUM) / len(codes)
+    if words := Counter(text.lower().split()):
+        places = [xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")) % _WORDS for word in words]
+        counts = np.bincount(places, weights=list(words.values()), minlength=_WORDS)
+        # Roots of shares have length 1, however long the text is.
+        out[_TERMS + _SPECTRUM :] = 10 * np.sqrt(counts / counts.sum())
     return out
 
 
@@ -106,7 +116,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, dimens
     rows = chosen.select(F.col("label").cast("double"), described.alias("features")).collect()
     features = np.array([np.frombuffer(row["features"], "<f2") for row in rows], np.float32)
     if not len(rows):
-        features = np.zeros((0, _TERMS + _SPECTRUM), np.float32)
+        features = np.zeros((0, _SIZE), np.float32)
     centre = features.mean(0) if len(rows) else np.zeros(features.shape[1], np.float32)
     _, axes = np.linalg.eigh((features - centre).T @ (features - centre))
     axes = np.ascontiguousarray(axes[:, ::-1][:, :dimensions], np.float32)
