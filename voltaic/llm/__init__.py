@@ -11,6 +11,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``fingerprints`` - mergeable bottom-k sketches of documents.
 * ``lines``        - near-duplicate line removal by a set-similarity join.
 * ``repeats``      - removal of long repeated byte strings by suffix arrays.
+* ``spelling``     - spelling variants in a vocabulary.
+* ``similarity``   - documents with similar sets of word shingles.
+* ``alignment``    - tokens of two tokenizers lined up over the same text.
 * ``warc``         - web archives with an index and byte-range reads.
 
 ``queries`` applies each to the tables of a folder.

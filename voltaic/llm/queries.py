@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm import exact, language, lines, mixing, packing, quality, repeats, simhash, warc
+from voltaic.llm import (
+    alignment,
+    exact,
+    language,
+    lines,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    similarity,
+    simhash,
+    warc,
+)
 from voltaic.session import fresh_dir
 
 
@@ -82,3 +94,19 @@ def similar_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without byte strings that occur twice."""
     return repeats.remove_repeats(_table(spark, base_dir, "documents")).drop("kept")
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of every document by the similarity of its word shingles."""
+    return similarity.similar_documents(_table(spark, base_dir, "documents"), words=4, percent=85)
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in every document.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` and
+    defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, base_dir, "documents")
+    return alignment.align(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
