@@ -35,8 +35,8 @@ from voltaic.session import fresh_dir
 #: Words of one stretch of the lockstep merge.
 STRETCH = 256
 #: Distinct links of documents that a task holds before it writes a block.
-BLOCK_LINKS = 3_000_000
-_CACHED_WORDS = 400_000
+BLOCK_LINKS = 2_000_000
+_CACHED_WORDS = 250_000
 #: How byte-level BPE files of this kind split text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A word with the white space before it.  Neither tokenizer has a token that

@@ -6,7 +6,7 @@ of its shingles are in the group's union, so just the groups that pass this boun
 are opened and compared member by member.
 
 Shingles are ordered from rare to common.  Documents as similar as asked for
-share one of their first shingles in this order, so the matrix needs only those.
+share several of their first shingles in this order, so the matrix needs only those.
 Groups come about in two steps: every document is compared with the most typical
 one of those it shares first shingles with, and what is linked forms groups.  All
 members of a group are connected, so one link to it is enough, and a family of
@@ -32,6 +32,9 @@ from voltaic.session import fresh_dir
 #: Buckets in which shingles are counted to order them by rarity.
 BUCKETS = 1 << 20
 _SLICE = 1 << 12
+#: First shingles that similar sets share at least, if they have so many.  One
+#: more shingle of each set is listed for one more that has to be shared.
+SHARED = 8
 #: Members of a group, and documents compared with it in one go.
 MEMBERS, QUERIES = 128, 512
 _SEEN_SETS = 400_000
@@ -137,7 +140,8 @@ def _described(docs: DataFrame, words: int, percent: int, buckets: int) -> DataF
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if size else None)
                 rank = rarity.value[(found % np.uint64(buckets)).astype(np.int64)].astype(np.uint64)
                 found = (rank << np.uint64(56)) | (found >> np.uint64(8))
-                length = size - _least_shared(size, percent) + 1 if size else 0
+                least = _least_shared(size, percent)
+                length = size - least + min(SHARED, least)
                 if length < size:
                     found = np.partition(found, length)[:length]
                 first.append(np.sort(found).view(np.int64))
@@ -176,7 +180,9 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int, buckets: int) -> DataFr
             yield pa.RecordBatch.from_arrays(columns, ["digest", "shingles"])
 
     found = docs.select("text").mapInArrow(build, "digest binary, shingles binary")
-    return found.join(nodes.select("digest", "node"), "digest").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    asked = found.join(nodes.select("digest", "node"), "digest")
+    # Grouped by digest, too, as the join has dealt sets out by it.
+    return asked.groupBy("digest", "node").agg(F.first("shingles").alias("shingles")).drop("digest")
 
 
 def _opened(members: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -227,19 +233,33 @@ def _opened(members: DataFrame, queries: DataFrame, sets: DataFrame, percent: in
     return rows.mapInArrow(compare, "a long, b long")
 
 
-def _may_link(percent: int) -> Column:
-    """Whether a query may resemble a member of a group with which it shares a first shingle.
+def _first_shared(size: str, percent: int) -> Column:
+    """How many of its first shingles a set shares with any similar one, at least."""
+    return F.expr(f"least({SHARED}, ({size} * {percent} + 99) div 100)")
 
-    Shingles before the shared one are lost to the overlap, which has to reach
-    ``percent / (100 + percent)`` of both sizes together.
+
+def _candidates(marked: DataFrame, percent: int) -> DataFrame:
+    """``group`` and ``node`` of all documents that may resemble a member of another family's group.
+
+    ``marked`` holds the first shingles of all nodes, with their groups.
     """
-    least = (F.col("size") + F.col("min_size")) * percent
-    return (
-        (F.col("size") * 100 >= F.col("min_size") * percent)
-        & (F.col("max_size") * 100 >= F.col("size") * percent)
-        & (F.col("left") * (100 + percent) >= least)
-        & (F.col("max_left") * (100 + percent) >= least)
+    matrix = marked.groupBy("shingle", "group").agg(
+        F.first("family").alias("of_family"), F.first("members").alias("of_members"),
+        F.min("size").alias("min_size"), F.max("size").alias("max_size"), F.max("left").alias("max_left"),
     )
+    # Of two families, the documents of the smaller one ask.
+    smaller = F.expr("struct(members, family) < struct(of_members as members, of_family as family)")
+    sizes = (F.col("size") * 100 >= F.col("min_size") * percent) & (F.col("max_size") * 100 >= F.col("size") * percent)
+    met = marked.drop("group").join(matrix, "shingle").where(smaller & sizes).groupBy("group", "node", "size").agg(
+        F.count(F.lit(1)).alias("shared"), F.min("min_size").alias("min_size"),
+        F.max("left").alias("left"), F.max("max_left").alias("max_left"),
+    )
+    # Shingles before the first shared one are lost to the overlap, which has to
+    # reach percent / (100 + percent) of both sizes together.
+    least = (F.col("size") + F.col("min_size")) * percent
+    bound = F.least("left", "max_left") * (100 + percent) >= least
+    enough = F.col("shared") >= F.least(_first_shared("size", percent), _first_shared("min_size", percent))
+    return met.where(bound & enough).select("group", "node")
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, buckets: int = BUCKETS) -> DataFrame:
@@ -268,17 +288,21 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, bucket
     )
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    # Who shares a first shingle, and the most typical of them: its rarest shingle is the most common.
+    # Who shares enough first shingles with others at all.
     listed = nodes.select("node", "size", F.col("first")[0].alias("rarest"), F.posexplode("first").alias("at", "shingle"))
-    typical = F.max(F.struct("rarest", "node"))["node"].alias("typical")
-    heads = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), typical).where("n > 1").drop("n")
+    repeated = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
     left = (F.col("size") - F.col("at")).alias("left")
-    shared = stored(listed.join(heads, "shingle").select("shingle", "node", "size", left, "typical"), "shared")
+    common = stored(listed.join(repeated, "shingle").select("shingle", "node", "size", left, "rarest"), "common")
+    enough = F.col("n") >= _first_shared("size", percent)
+    alike = common.groupBy("node", "size").agg(F.count(F.lit(1)).alias("n")).where(enough).select("node")
+    shared = stored(common.join(alike, "node"), "shared")
     alike = nodes.select("node", "digest").join(shared.select("node").distinct(), "node")
     sets = stored(_sets(docs, alike, words, buckets), "sets")
 
-    # Groups: what is linked with its typical document.
-    tried = shared.where("node != typical").groupBy("node", "typical").agg(F.count(F.lit(1)).alias("n"))
+    # Groups: what is linked with the most typical document that it shares first
+    # shingles with, the one whose rarest shingle is the most common.
+    typical = shared.groupBy("shingle").agg(F.max(F.struct("rarest", "node"))["node"].alias("typical"))
+    tried = shared.join(typical, "shingle").where("node != typical").groupBy("node", "typical").agg(F.count(F.lit(1)).alias("n"))
     tried = tried.groupBy("node").agg(F.max(F.struct("n", "typical"))["typical"].alias("group"))
     alone = tried.select("group", F.col("group").alias("node")).distinct()
     links = stored(_opened(alone, tried, sets, percent), "links")
@@ -291,17 +315,10 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, bucket
 
     # The matrix of shingles and groups, for shingles that several families share.
     several = F.min("family") != F.max("family")
-    marked = shared.drop("typical").join(placed, "node")
+    marked = shared.drop("rarest").join(placed, "node")
     open_ = marked.groupBy("shingle").agg(several.alias("several")).where("several").select("shingle")
     marked = stored(marked.join(open_, "shingle"), "marked")
-    matrix = marked.groupBy("shingle", "group").agg(
-        F.first("family").alias("of_family"), F.first("members").alias("of_members"),
-        F.min("size").alias("min_size"), F.max("size").alias("max_size"), F.max("left").alias("max_left"),
-    ).withColumnRenamed("group", "of_group")
-    # Of two families, the documents of the smaller one ask.
-    smaller = F.struct("members", "family") < F.struct(F.col("of_members").alias("members"), F.col("of_family").alias("family"))
-    asked = marked.join(matrix, "shingle").where(smaller & _may_link(percent))
-    asked = stored(asked.select(F.col("of_group").alias("group"), "node").distinct(), "asked")
+    asked = stored(_candidates(marked, percent), "asked")
     more = _opened(placed.select("group", "node"), asked, sets, percent)
     joined = components(links.unionByName(stored(more, "more")))
 
