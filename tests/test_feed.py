@@ -159,3 +159,17 @@ def test_page_bodies_are_never_shuffled(spark, docs):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def test_a_body_is_one_whole_json_object(spark):
+    # Made-up bodies: text after the object, several objects, numbers JSON doesn't have.
+    long = '{"data": [["%s"]], "data": [["b"], ["c"]]}' % ("x" * 100)
+    bodies = {
+        '{"data":[["a"]]} \n': None, long: None, '{"data":[]} x': "bad_json", '{"data":[[1]]}]': "bad_json",
+        '{"data":[["a"]]} {"data":[]}': "bad_json", '{"data":[["a"]]},{"data":[]}': "bad_json",
+        '{"data":[[NaN]]}': "bad_json", '{"data":[]}],1]': "bad_json", "[]": "bad_json", "": "bad_json",
+        '{"data":[[1]], "data":[[2]]} x': "bad_json", '{"data":[[1]], "data":[[NaN]]}': "bad_json",
+    }
+    docs = spark.createDataFrame([doc(i, f"u{i}", 0, 200, body) for i, body in enumerate(bodies)], FEED_DOCUMENT_SCHEMA)
+    got = {row["page_id"]: row["reason"] for row in validate_documents(docs).collect()}
+    assert {body: got[i] for i, body in enumerate(bodies)} == bodies

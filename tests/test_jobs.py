@@ -19,7 +19,7 @@ from voltaic.plans.report import REPORT
 from voltaic.schema import FEED_DOCUMENT_SCHEMA, VEHICLE_COLUMNS
 from voltaic.sinks import tables as sinks
 from voltaic.sinks.tables import overwrite_table, write_snapshot
-from voltaic.sources.tables import read_feed_documents, read_raw_records, read_registrations, read_snapshots, table_path
+from voltaic.sources.tables import read_feed_documents, read_raw_records, read_registrations, read_table, read_snapshots, table_path
 
 
 def scratch() -> str:
@@ -81,6 +81,32 @@ def test_failed_replacement_keeps_the_old_table(spark, monkeypatch, fails_at):
     assert spark.read.parquet(f"{work}/t").count() == 5
 
 
+@pytest.mark.parametrize("lost_at", [1, 2, 3])
+def test_table_is_whole_after_a_lost_writer(spark, monkeypatch, lost_at):
+    class Lost(BaseException):
+        """Ends the writer as a lost process does: nothing after it runs."""
+
+    work = scratch()
+    overwrite_table(spark.range(5), f"{work}/t")
+    moves, move = [], sinks._move
+
+    def ending_move(session, source, target):
+        moves.append(source)
+        if len(moves) == lost_at:
+            raise Lost
+        move(session, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "_move", ending_move)
+        try:
+            overwrite_table(spark.range(9), f"{work}/t")
+        except Lost:
+            pass
+    assert read_table(spark, f"{work}/t").count() == (5 if lost_at == 1 else 9)
+    overwrite_table(spark.range(3), f"{work}/t")
+    assert read_table(spark, f"{work}/t").count() == 3
+
+
 def test_process_job(spark, sf001):
     out = f"{scratch()}/processed"
     raw = read_raw_records(spark, table_path(sf001, "raw_records"))

@@ -29,6 +29,7 @@ from voltaic.operators.merge import reconcile
 from voltaic.operators.polls import header_check
 from voltaic.plans import report
 from voltaic.plans.backfill import backfill_snapshots
+from voltaic.plans.changes import load_changes
 from voltaic.plans.ingest import classify_feed, ingest
 from voltaic.plans.process import process
 from voltaic.plans.refresh import daily_refresh
@@ -425,6 +426,12 @@ def feed_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return header_check(spark.read.parquet(table_path(base_dir, "feed_polls")))
 
 
+def incremental_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the polled pages into a fresh table, parsing only bodies that changed."""
+    polls = spark.read.parquet(table_path(base_dir, "feed_polls"))
+    return load_changes(polls, fresh_dir(spark, "incremental"))
+
+
 def backfill_daily_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store each past day's snapshot from the pages landed by then, and what changed."""
     return backfill_snapshots(_docs(spark, base_dir), fresh_dir(spark, "backfill"))

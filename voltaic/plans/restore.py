@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from voltaic.operators.history import snapshot_as_of
 from voltaic.operators.merge import as_stored_vehicles, reconcile
 from voltaic.sinks.tables import overwrite_table
+from voltaic.sources.tables import read_table
 
 SUMMARY = (
     "snapshot_date date, n_before bigint, n_after bigint, n_removed bigint, n_added bigint, "
@@ -29,7 +30,7 @@ def restore_table(snapshots: DataFrame, table_path: str, as_of: dt.date, fmt: st
     spark = snapshots.sparkSession
     dated = snapshot_as_of(snapshots, as_of)
     restored = as_stored_vehicles(dated)
-    before = as_stored_vehicles(spark.read.format(fmt).load(table_path))
+    before = as_stored_vehicles(read_table(spark, table_path, fmt))
     date, n_after = dated.agg(F.max("snapshot_date"), F.count(F.lit(1))).first()
     if not n_after:
         return spark.createDataFrame([], SUMMARY)

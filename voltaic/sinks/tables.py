@@ -32,22 +32,46 @@ def _exists(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
+def _beside(path: str) -> str:
+    """Start of the names that a table's other folders have; Spark's readers skip them."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}" if parent else f"_{name}"
+
+
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Finish a replacement whose writer was lost between its two moves.
+
+    Only then does no folder have the table's name while the old and the new rows
+    both lie beside it.  The new ones are complete, so they become the table.
+    """
+    if _exists(spark, path):
+        return
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{_beside(path)}.old-*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    for old in (str(entry.getPath()) for entry in found):
+        new = f"{_beside(path)}.new-{old.rpartition('-')[2]}"
+        if _exists(spark, new):
+            _move(spark, new, path)
+            return
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Create the table at ``path`` or replace all its rows.
 
     ``df`` may read from the table itself.  A failure at any step leaves the old
-    table in place.  After a replacement the old files are in the folder
-    ``_<name>.old-<id>`` beside the table, hidden from Spark's readers, for their
-    owner to remove.  Needs storage that renames folders, such as HDFS; formats
-    with a transaction log, such as Delta, do their own overwrite.
+    table in place.  If the writer is lost, :func:`recover_table` gives a whole
+    table; this function and ``sources.tables.read_table`` call it first.  After a
+    replacement the old files are in the folder ``_<name>.old-<id>`` beside the
+    table, hidden from Spark's readers, for their owner to remove.  Needs storage
+    that renames folders, such as HDFS; formats with a transaction log, such as
+    Delta, do their own overwrite.
     """
     if fmt not in FILE_FORMATS:
         df.write.format(fmt).mode("overwrite").save(path)
         return
     spark, run = df.sparkSession, uuid.uuid4().hex
-    parent, _, name = path.rstrip("/").rpartition("/")
-    beside = f"{parent}/_{name}" if parent else f"_{name}"
-    new, old = f"{beside}.new-{run}", f"{beside}.old-{run}"
+    recover_table(spark, path)
+    new, old = f"{_beside(path)}.new-{run}", f"{_beside(path)}.old-{run}"
     df.write.format(fmt).save(new)
     replaces = _exists(spark, path)
     if replaces:
@@ -55,6 +79,8 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     try:
         _move(spark, new, path)
     except Exception:
+        if replaces and not _exists(spark, new):
+            return  # a reader has finished the replacement
         if replaces:
             _move(spark, old, path)
         raise

@@ -30,6 +30,8 @@ ENVELOPE_DATA_TYPE = "array<variant>"
 ROW_CELLS_TYPE = "array<string>"
 
 OK_STATUS = 200
+#: Page ids that are sent to all tasks at most: 8 MB.
+SENT_IDS = 1_000_000
 
 
 def latest_fetches(docs: DataFrame) -> DataFrame:
@@ -55,19 +57,35 @@ def keep_latest(parsed: DataFrame, docs: DataFrame) -> DataFrame:
     return parsed.join(latest_fetches(docs), "page_id").select(parsed.columns)
 
 
+def only_pages(docs: DataFrame, pages: DataFrame) -> DataFrame | None:
+    """``docs`` with a ``page_id`` of ``pages``, so that no other body is parsed.
+
+    None if there are more than ``SENT_IDS`` ids, as they are sent to all tasks.
+    """
+    if pages.count() > SENT_IDS:
+        return None
+    return docs.join(F.broadcast(pages.select("page_id").distinct()), "page_id")
+
+
 def _is_json_object_text(body: Column) -> Column:
     # A valid JSON text whose first non-blank character is '{' is an object.
     return body.rlike(r"^[ \t\n\r]*\{")
 
 
-def _read_wrapped(body: Column) -> Column:
-    """``page.data`` of a body as element texts; ``end`` is 1 only if the body is
-    one whole value, as the reader gets past it."""
-    return F.from_json(
-        F.concat(F.lit('{"page":'), body, F.lit(',"end":1}')),
-        "page struct<data: array<string>>, end int",
-        {"allowSingleQuotes": "false"},
-    )
+def _sealed(body: Column) -> Column:
+    """``[[body],seal]``.  JSON readers ignore what follows the first value; the
+    seal, a number that a body can't hold, only comes out if the body ends there."""
+    return F.concat(F.lit("[["), body, F.lit("],"), F.xxhash64(body), F.lit("]"))
+
+
+def _read_as_text(body: Column) -> Column:
+    """``data`` of a body as element texts, in a struct that is null unless the
+    body is one whole value."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parts = F.from_json(_sealed(body), "array<string>", strict)
+    page = F.from_json(F.get(parts, F.lit(0)), "array<struct<data: array<string>>>", strict)
+    whole = (F.get(parts, F.lit(1)) == F.xxhash64(body).cast("string")) & (F.size(page) == 1)
+    return F.when(whole, F.get(page, F.lit(0)))
 
 
 def parse_documents(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -82,21 +100,24 @@ def parse_documents(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     play no part here; see :func:`keep_latest`.
     """
     candidate = F.col("http_status") == OK_STATUS
-    with_parsed = docs.withColumn("_json", F.when(candidate, F.try_parse_json("body")))
+    sealed = docs.withColumn("_sealed", F.when(candidate, F.try_parse_json(_sealed(F.col("body")))))
+    ends = F.try_variant_get("_sealed", "$[1]", "long") == F.xxhash64("body")
+    alone = F.size(F.try_variant_get("_sealed", "$[0]", ENVELOPE_DATA_TYPE)) == 1
+    with_parsed = sealed.withColumn("_json", F.when(ends & alone, F.try_variant_get("_sealed", "$[0][0]", "variant")))
     # A variant has a size limit and no room for repeated keys, so a body that
     # gives none is read once more as text.
-    unread = candidate & F.col("_json").isNull() & _is_json_object_text(F.col("body"))
-    with_parsed = with_parsed.withColumn("_wrapped", F.when(unread, _read_wrapped(F.col("body"))))
-    whole = F.coalesce(F.col("_wrapped.end") == 1, F.lit(False))
+    unread = candidate & F.col("_sealed").isNull() & _is_json_object_text(F.col("body"))
+    with_parsed = with_parsed.withColumn("_text", F.when(unread, _read_as_text(F.col("body"))))
+    whole = F.col("_text").isNotNull()
     is_object = (F.col("_json").isNotNull() | whole) & _is_json_object_text(F.col("body"))
     data = F.when(is_object, F.try_variant_get(F.col("_json"), "$.data", ENVELOPE_DATA_TYPE))
     with_data = with_parsed.withColumn("_data", data)
     reason = (
         F.when(F.col("http_status") != OK_STATUS, F.lit("http_status"))
         .when(~is_object, F.lit("bad_json"))
-        .when(F.col("_data").isNull() & F.col("_wrapped.page.data").isNull(), F.lit("no_data"))
+        .when(F.col("_data").isNull() & F.col("_text.data").isNull(), F.lit("no_data"))
     )
-    text_rows = F.when(whole, F.col("_wrapped.page.data"))
+    text_rows = F.when(whole, F.col("_text.data"))
     classified = with_data.select(
         "page_id",
         "source_url",
@@ -174,6 +195,9 @@ def envelope_rows(parsed: DataFrame, tags: Sequence[str] = (), empty_pages: bool
 
 def read_envelopes(docs: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
     """Rows of the latest good fetch of every URL (see :func:`envelope_rows`)."""
+    latest = only_pages(docs, latest_fetches(docs))
+    if latest is not None:
+        return envelope_rows(parse_documents(latest), tags)
     return keep_latest(envelope_rows(parse_documents(docs), tags), docs)
 
 

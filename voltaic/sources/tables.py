@@ -17,6 +17,7 @@ from voltaic.schema import (
     SNAPSHOT_SCHEMA,
     VEHICLE_SCHEMA,
 )
+from voltaic.sinks.tables import FILE_FORMATS, recover_table
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -31,6 +32,8 @@ def read_table(
     schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read the current state of a table by path in format ``fmt``."""
+    if fmt in FILE_FORMATS:
+        recover_table(spark, path)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
