@@ -102,15 +102,15 @@ def parse_documents(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     candidate = F.col("http_status") == OK_STATUS
     sealed = docs.withColumn("_sealed", F.when(candidate, F.try_parse_json(_sealed(F.col("body")))))
     ends = F.try_variant_get("_sealed", "$[1]", "long") == F.xxhash64("body")
-    alone = F.size(F.try_variant_get("_sealed", "$[0]", ENVELOPE_DATA_TYPE)) == 1
-    with_parsed = sealed.withColumn("_json", F.when(ends & alone, F.try_variant_get("_sealed", "$[0][0]", "variant")))
+    alone = F.try_variant_get("_sealed", "$[0][1]", "variant").isNull()
+    with_parsed = sealed.withColumn("_one", F.coalesce(ends & alone, F.lit(False)))
     # A variant has a size limit and no room for repeated keys, so a body that
     # gives none is read once more as text.
     unread = candidate & F.col("_sealed").isNull() & _is_json_object_text(F.col("body"))
     with_parsed = with_parsed.withColumn("_text", F.when(unread, _read_as_text(F.col("body"))))
     whole = F.col("_text").isNotNull()
-    is_object = (F.col("_json").isNotNull() | whole) & _is_json_object_text(F.col("body"))
-    data = F.when(is_object, F.try_variant_get(F.col("_json"), "$.data", ENVELOPE_DATA_TYPE))
+    is_object = (F.col("_one") | whole) & _is_json_object_text(F.col("body"))
+    data = F.when(is_object, F.try_variant_get("_sealed", "$[0][0].data", ENVELOPE_DATA_TYPE))
     with_data = with_parsed.withColumn("_data", data)
     reason = (
         F.when(F.col("http_status") != OK_STATUS, F.lit("http_status"))
