@@ -21,6 +21,7 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 _ROWS = 4096
 _BATCH = 128
+_GRAMS = 8192
 
 
 @cache
@@ -58,10 +59,14 @@ def _bundle(texts: list[str], group: np.ndarray, groups: int) -> np.ndarray:
         return np.zeros((groups, DIMENSIONS), np.float32)
     owner = np.repeat(group, [len(g) for g in grams])
     counts = np.bincount(owner * len(codes) + at, minlength=groups * len(codes)).reshape(groups, -1)
-    letters = _vectors()
-    bound = np.roll(letters, 2, 1)[codes // _ROWS**2] * np.roll(letters, 1, 1)[codes // _ROWS % _ROWS]
-    bound *= letters[codes % _ROWS]
-    return counts.astype(np.float32) @ bound.astype(np.float32)
+    first, second, third = np.roll(_vectors(), 2, 1), np.roll(_vectors(), 1, 1), _vectors()
+    total = np.zeros((groups, DIMENSIONS), np.float32)
+    # The vectors of all n-grams at once would take hundreds of megabytes.
+    for low in range(0, len(codes), _GRAMS):
+        part = codes[low : low + _GRAMS]
+        bound = first[part // _ROWS**2] * second[part // _ROWS % _ROWS] * third[part % _ROWS]
+        total += counts[:, low : low + _GRAMS].astype(np.float32) @ bound.astype(np.float32)
+    return total
 
 
 def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
@@ -122,6 +127,11 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
 
 
 def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """``docs`` without the documents that have no identifiable language."""
+    """``docs`` without the documents that have no identifiable language.
+
+    Where ``lang`` is null, it becomes the predicted language.
+    """
     predicted = docs.select(F.struct("*").alias("row"), language(F.col("text"), prototypes).alias("language"))
-    return predicted.where(F.col("language.lang_pred") != UNKNOWN).select("row.*")
+    kept = predicted.where(F.col("language.lang_pred") != UNKNOWN)
+    lang = F.coalesce("row.lang", "language.lang_pred").alias("lang")
+    return kept.select(*(lang if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns))
