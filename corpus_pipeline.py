@@ -4,6 +4,9 @@
 returns a DataFrame; all but the last keep the columns of ``documents``.
 :func:`run` applies them to the ``documents`` table of a folder, storing every
 stage's result so that a lost executor never repeats an earlier one.
+
+Null texts, and texts without letters, leave with the first stage.  Of repeated rows
+one stays, also where their ids are null.  An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from voltaic.session import fresh_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, as they hold no letters."""
+    """Drop documents whose language can't be told, as they hold no letters; name it where it is missing."""
     return language.keep_identified(docs, language.learn_languages(docs))
 
 
