@@ -37,6 +37,8 @@ _SLICE = 1 << 12
 SHARED = 8
 #: Members of a group, and documents compared with it in one go.
 MEMBERS, QUERIES = 128, 512
+#: Places of sets in groups that are sent to all tasks at most: about 20 MB.
+SENT_ROWS = 200_000
 _SEEN_SETS = 400_000
 
 
@@ -227,7 +229,10 @@ def _opened(members: DataFrame, queries: DataFrame, sets: DataFrame, percent: in
     )
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     held = members.join(parts, "group").select("group", part, F.lit(False).alias("asks"), "node")
-    rows = held.unionByName(asked).join(sets, "node")
+    rows = held.unionByName(asked)
+    if rows.count() <= SENT_ROWS:  # then the sets, which are much larger, stay in place
+        rows = F.broadcast(rows)
+    rows = sets.join(rows, "node")
     key = F.concat_ws(":", "group", "part").alias("key")
     rows = rows.select(key, "asks", "node", "shingles").repartition("key").sortWithinPartitions("key", "asks")
     return rows.mapInArrow(compare, "a long, b long")
@@ -289,12 +294,15 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, bucket
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     # Who shares enough first shingles with others at all.
-    listed = nodes.select("node", "size", F.col("first")[0].alias("rarest"), F.posexplode("first").alias("at", "shingle"))
+    listed = nodes.select("node", F.posexplode("first").alias("at", "shingle"))
     repeated = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    found = stored(listed.join(repeated, "shingle"), "found")
     left = (F.col("size") - F.col("at")).alias("left")
-    common = stored(listed.join(repeated, "shingle").select("shingle", "node", "size", left, "rarest"), "common")
+    common = found.join(nodes.select("node", "size", F.col("first")[0].alias("rarest")), "node")
+    common = common.select("shingle", "node", "size", left, "rarest")
     enough = F.col("n") >= _first_shared("size", percent)
-    alike = common.groupBy("node", "size").agg(F.count(F.lit(1)).alias("n")).where(enough).select("node")
+    counted = found.groupBy("node").agg(F.count(F.lit(1)).alias("n")).join(nodes.select("node", "size"), "node")
+    alike = counted.where(enough).select("node")
     shared = stored(common.join(alike, "node"), "shared")
     alike = nodes.select("node", "digest").join(shared.select("node").distinct(), "node")
     sets = stored(_sets(docs, alike, words, buckets), "sets")
