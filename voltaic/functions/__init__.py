@@ -2,5 +2,6 @@
 
 from voltaic.functions.cells import int_cell_invalid, int_cell_value, is_blank_text
 from voltaic.functions.labels import path_id, path_label
+from voltaic.functions.rows import row_count
 
-__all__ = ["int_cell_invalid", "int_cell_value", "is_blank_text", "path_id", "path_label"]
+__all__ = ["int_cell_invalid", "int_cell_value", "is_blank_text", "path_id", "path_label", "row_count"]

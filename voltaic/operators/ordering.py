@@ -35,22 +35,27 @@ def preview(df: DataFrame, order: list[Column], n: int = 100) -> DataFrame:
 
 
 def number_rows(
-    df: DataFrame, order: list[Column], name: str = "position", keep: list[str] | None = None
+    df: DataFrame, order: list[Column], name: str = "position", keep: list[str] | None = None, whole: int = 0
 ) -> DataFrame:
     """Rows of ``df`` with their 1-based ``position`` in ``order``.
 
     Only the ``keep`` columns (default: all) are carried past the sort, so the
-    checkpoint holds just what the result needs.  Needs a reliable checkpoint
-    directory (``spark.checkpoint.dir``).
+    checkpoint holds just what the result needs.  With ``whole``, the struct ``row``
+    holds every column of the first ``whole`` rows and is null for the others, so that
+    a preview comes from the same sort.  Needs a reliable checkpoint directory
+    (``spark.checkpoint.dir``).
     """
     keep = keep or df.columns
+    # The lower 33 bits of the generated id count the rows of a partition.
+    in_part = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+    row = [F.when(in_part < whole, F.struct(*df.columns)).alias("row")] if whole else []
     # Rows equal on every sort key are interchangeable, so a per-row id breaks
     # their ties: the range partitioner can then split even a group of copies
     # holding a large share of the table over several tasks.
     salted = df.withColumn("_tie", F.monotonically_increasing_id())
     tagged = (
         salted.orderBy(*order, F.col("_tie"))
-        .select(*keep, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+        .select(*keep, *row, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
         .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_base"))
@@ -63,7 +68,9 @@ def number_rows(
         ).alias("_offset"),
     )
     numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.select((F.col("_offset") + F.col("_mid") - F.col("_base") + 1).alias(name), *keep)
+    position = F.col("_offset") + F.col("_mid") - F.col("_base") + 1
+    first = [F.when(position <= whole, F.col("row")).alias("row")] if whole else []
+    return numbered.select(position.alias(name), *keep, *first)
 
 
 def with_earlier_max(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
