@@ -204,6 +204,13 @@ def test_short_lines_are_compared_too(spark):
     assert sorted(map(tuple, found.collect())) == [(2, 0), (2, 2), (3, 0), (3, 1)]
 
 
+def test_lines_of_a_table_with_a_clashing_column(spark):
+    """Made-up rows: a column that has the name of an internal one, null and repeated ids."""
+    rows = [(None, "a b c", 1), (2, "c b a\nx", 2), (2, "c b a\ny", 3)]
+    left = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, _lines int"))
+    assert sorted((r["_lines"], r["text"]) for r in left.collect()) == [(1, "a b c"), (2, "x"), (3, "y")]
+
+
 @pytest.mark.parametrize("kinds", [2000, 0])
 def test_repeats(docs, texts, monkeypatch, kinds):
     monkeypatch.setattr(repeats, "SEGMENTS", kinds)

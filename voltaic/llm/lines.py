@@ -35,25 +35,18 @@ def _store_lines(docs: DataFrame, folder: str, min_words: int) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line", "content"))
     words = F.transform(F.split("content", r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
     # An empty word stands before leading and after trailing white space.
-    different = F.sort_array(F.array_distinct(F.array_remove(words, F.xxhash64(F.lit("")))))
+    different = F.array_distinct(F.array_remove(words, F.xxhash64(F.lit(""))))
     sets = lines.select("doc_id", "line", different.alias("words")).where(F.size("words") >= min_words)
-    sets.select(
-        (F.coalesce("doc_id", F.lit(-(2**63))).cast("decimal(38,0)") * 2**31 + F.col("line")).alias("place"),
-        "doc_id",
-        "line",
-        "words",
-        _bitmap(F.col("words")).alias("bits"),
-        F.xxhash64("words").alias("set"),
-    ).write.parquet(folder)
+    sets.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
-def _by_rarity(lines: DataFrame, folder: str) -> DataFrame:
-    """``lines`` with their words rarest first, as numbers that keep them apart.
+def _store_prefixes(lines: DataFrame, folder: str, similarity: float) -> DataFrame:
+    """Each line's place, the hash of its set of words, and its rarest words in order.
 
     Frequencies over all lines are counted in ``_COUNTERS`` counters.  A counter's
     rank replaces its number in the word's hash, so the order of the numbers is
-    that of rarity.  The ranks are stored in ``folder`` as one array.
+    that of rarity.  The ranks are stored as one array.
     """
     spark = lines.sparkSession
     words = lines.select(F.explode("words").alias("word"))
@@ -61,34 +54,38 @@ def _by_rarity(lines: DataFrame, folder: str) -> DataFrame:
     every = spark.range(_COUNTERS).join(counts, "id", "left")
     place = F.row_number().over(Window.orderBy(F.coalesce("n", F.lit(0)), "id")) - 1 - _COUNTERS // 2
     pairs = F.sort_array(F.collect_list(F.struct("id", F.col("place").cast("long").alias("place"))))
-    every.withColumn("place", place).agg(pairs["place"].alias("ranks")).write.parquet(folder)
-    ranks = spark.read.parquet(folder).agg(F.first("ranks")).scalar()
+    # The counter's rank, moved to where its number stood in the hash.
+    ranks = F.transform(pairs["place"], lambda rank: F.shiftleft(rank, 48))
+    every.withColumn("place", place).agg(ranks.alias("ranks")).write.parquet(f"{folder}/ranks")
+    ranks = spark.read.parquet(f"{folder}/ranks").agg(F.first("ranks")).scalar()
 
     def ranked(ranks: Column) -> Column:
         rank = lambda word: F.get(ranks, F.pmod(word, F.lit(_COUNTERS)).cast("int"))
-        return F.transform("words", lambda word: F.shiftleft(rank(word), 48).bitwiseOR(F.shiftrightunsigned(word, 16)))
+        return F.transform("words", lambda word: rank(word).bitwiseOR(F.shiftrightunsigned(word, 16)))
 
-    words = F.sort_array(F.transform(F.array("ranks"), ranked)[0])
-    return lines.withColumn("ranks", ranks).select("place", "bits", F.size("words").alias("size"), words.alias("words"))
-
-
-def _prefixes(sets: DataFrame, similarity: float, *more: str) -> DataFrame:
-    """The prefix words of each set."""
+    size = F.size("words")
+    ordered = lines.withColumn("ranks", ranks).select(
+        "doc_id", "line", "row", _bitmap(F.col("words")).alias("bits"), size.alias("size"),
+        F.sort_array(F.transform(F.array("ranks"), ranked)[0]).alias("words"),
+    )
     prefix = F.slice("words", 1, (F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int"))
-    return sets.select("place", "bits", "size", *more, prefix.alias("prefix"))
+    stored = ordered.select(
+        "doc_id", "line", "row", "bits", "size", F.xxhash64("words").alias("set"), prefix.alias("prefix")
+    )
+    stored.write.parquet(f"{folder}/prefixes")
+    return spark.read.parquet(f"{folder}/prefixes")
 
 
 def _may_match(similarity: float) -> Column:
-    """Whether the bounds let lines ``a`` and ``b`` be similar, given a shared word."""
+    """Whether lines ``a`` and ``b`` can be similar if ``word`` is the first they share."""
     both = F.col("a.size") + F.col("b.size")
     needed = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
     left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    before = F.least("a.at", "b.at")
     apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     return (
         (F.col("a.word") == F.col("b.word"))
         & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
-        & (left + before >= needed)
+        & (left >= needed)
         & (apart <= both - 2 * needed)
     )
 
@@ -103,32 +100,33 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1)
     that repeat an id count as one document, so equal lines at the same place in
     them stay.  Only ``doc_id`` and ``text`` are read.
     """
-    folder = fresh_dir(docs.sparkSession, "lines")
+    spark = docs.sparkSession
+    folder = fresh_dir(spark, "lines")
+    place = F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), "line")
     lines = _store_lines(docs, f"{folder}/lines", min_words)
-    firsts = lines.groupBy("set", "bits", F.size("words").alias("size")).agg(F.min("place").alias("place"))
-    ranked = _by_rarity(lines, f"{folder}/ranks")
-    each = ["place", "bits", "size", F.posexplode("prefix").alias("at", "word")]
-
-    # A smaller set is similar only to its equals, which ``firsts`` holds as one.
-    joined = firsts.where(F.col("size") * (1 - similarity) >= similarity - 1e-9).select("place")
-    sets = _prefixes(ranked, similarity).join(joined, "place", "left_semi")
-    rare = sets.select(*each).repartition("word")
+    prefixes = _store_prefixes(lines, folder, similarity).withColumn("place", place)
+
+    # Equal sets are one from here on; each task folds its copies before the shuffle.
+    first = F.min(F.struct("place", "row")).alias("first")
+    sets = prefixes.groupBy("set", "bits", "size").agg(first, F.any_value("prefix").alias("prefix"))
+    # A smaller set is similar only to its equals.
+    joined = sets.where(F.col("size") * (1 - similarity) >= similarity - 1e-9)
+    rare = joined.select("set", "first.*", "bits", "size", F.posexplode("prefix").alias("at", "word")).repartition("word")
     near = _may_match(similarity)
     a, b = rare.alias("a"), rare.alias("b")
-    later = a.join(b, near & (F.col("b.place") < F.col("a.place")), "left_semi").select("place")
-    earlier = a.join(b, near & (F.col("b.place") > F.col("a.place")), "left_semi").select("place")
-    later.unionByName(earlier).distinct().write.parquet(f"{folder}/suspects")
-    # Read back, their size is known, and a small table doesn't move the lines.
-    suspects = docs.sparkSession.read.parquet(f"{folder}/suspects")
-    whole = _prefixes(ranked, similarity, "words").join(suspects, "place", "left_semi")
-    whole = whole.select(*each, "words").repartition("word")
+    a.join(b, near & (F.col("a.set") != F.col("b.set")), "left_semi").write.parquet(f"{folder}/suspects")
+
+    # Only suspects are verified, and only where they met another one.
+    suspects = spark.read.parquet(f"{folder}/suspects")
+    whole = suspects.join(lines.select("row", "words"), "row").repartition("word")
     a, b = whole.alias("a"), whole.alias("b")
     common = F.size(F.array_intersect("a.words", "b.words"))
     similar = common >= (F.col("a.size") + F.col("b.size") - common) * similarity - 1e-9
     matched = a.join(b, near & (F.col("b.place") < F.col("a.place")) & similar, "left_semi").select("place").distinct()
 
+    firsts = prefixes.groupBy("set", "bits", "size").agg(F.min("place").alias("place"))
     kept = firsts.join(matched, "place", "left_anti").select("place")
-    return lines.join(kept, "place", "left_anti").select("doc_id", "line")
+    return prefixes.select("place", "doc_id", "line").join(kept, "place", "left_anti").select("doc_id", "line")
 
 
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
@@ -138,7 +136,7 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     d, r = docs.alias("d"), found.alias("r")
     joined = d.join(r, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")), "left")
     kept = F.filter(
-        F.split("d.text", "\n"), lambda content, at: ~F.coalesce(F.array_contains("_lines", at), F.lit(False))
+        F.split("d.text", "\n"), lambda content, at: ~F.coalesce(F.array_contains("r._lines", at), F.lit(False))
     )
     columns = [F.array_join(kept, "\n").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
     return joined.select(*columns)
