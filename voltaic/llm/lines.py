@@ -29,65 +29,96 @@ def _bitmap(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
-def _store_lines(docs: DataFrame, folder: str, min_words: int) -> DataFrame:
-    """One stored row per line of at least ``min_words`` different words."""
+#: Characters between words.
+_SPACE = r"[\x20\x09-\x0D]+"
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """One row per line, with its ``place`` in the order of all lines and a hash of its text."""
     text = F.coalesce("text", F.lit(""))
     lines = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    words = F.transform(F.split("content", r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
-    # An empty word stands before leading and after trailing white space.
-    different = F.array_distinct(F.array_remove(words, F.xxhash64(F.lit(""))))
-    sets = lines.select("doc_id", "line", different.alias("words")).where(F.size("words") >= min_words)
-    sets.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    place = F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), "line", F.xxhash64("content").alias("text"))
+    return lines.select("doc_id", "line", "content", place.alias("place"))
+
 
+def _words(content: Column) -> Column:
+    """Hashes of the words of a line; empty ones stand before leading and after trailing white space."""
+    return F.transform(F.array_remove(F.split(content, _SPACE), ""), lambda word: F.xxhash64(word))
 
-def _store_prefixes(lines: DataFrame, folder: str, similarity: float) -> DataFrame:
+
+def _store_ranks(docs: DataFrame, folder: str) -> Column:
+    """The rank of each of ``_COUNTERS`` counters by how often its words occur, stored as one array."""
+    spark = docs.sparkSession
+    words = docs.select(F.explode(F.split("text", _SPACE)).alias("word"))
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(_COUNTERS)).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    every = spark.range(_COUNTERS).join(counts, "id", "left")
+    rank = F.row_number().over(Window.orderBy(F.coalesce("n", F.lit(0)), "id")) - 1 - _COUNTERS // 2
+    pairs = F.sort_array(F.collect_list(F.struct("id", F.col("rank").cast("long").alias("rank"))))
+    # Moved to where they replace the counter's number in a word's hash.
+    ranks = F.transform(pairs["rank"], lambda rank: F.shiftleft(rank, 48))
+    every.withColumn("rank", rank).agg(ranks.alias("ranks")).write.parquet(folder)
+    return spark.read.parquet(folder).agg(F.first("ranks")).scalar()
+
+
+def _store_prefixes(docs: DataFrame, folder: str, similarity: float) -> DataFrame:
     """Each line's place, the hash of its set of words, and its rarest words in order.
 
-    Frequencies over all lines are counted in ``_COUNTERS`` counters.  A counter's
-    rank replaces its number in the word's hash, so the order of the numbers is
-    that of rarity.  The ranks are stored as one array.
+    A word's hash led by its counter's rank keeps words apart and orders them by rarity.
     """
-    spark = lines.sparkSession
-    words = lines.select(F.explode("words").alias("word"))
-    counts = words.groupBy(F.pmod("word", F.lit(_COUNTERS)).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    every = spark.range(_COUNTERS).join(counts, "id", "left")
-    place = F.row_number().over(Window.orderBy(F.coalesce("n", F.lit(0)), "id")) - 1 - _COUNTERS // 2
-    pairs = F.sort_array(F.collect_list(F.struct("id", F.col("place").cast("long").alias("place"))))
-    # The counter's rank, moved to where its number stood in the hash.
-    ranks = F.transform(pairs["place"], lambda rank: F.shiftleft(rank, 48))
-    every.withColumn("place", place).agg(ranks.alias("ranks")).write.parquet(f"{folder}/ranks")
-    ranks = spark.read.parquet(f"{folder}/ranks").agg(F.first("ranks")).scalar()
 
     def ranked(ranks: Column) -> Column:
         rank = lambda word: F.get(ranks, F.pmod(word, F.lit(_COUNTERS)).cast("int"))
         return F.transform("words", lambda word: rank(word).bitwiseOR(F.shiftrightunsigned(word, 16)))
 
-    size = F.size("words")
-    ordered = lines.withColumn("ranks", ranks).select(
-        "doc_id", "line", "row", _bitmap(F.col("words")).alias("bits"), size.alias("size"),
-        F.sort_array(F.transform(F.array("ranks"), ranked)[0]).alias("words"),
-    )
-    prefix = F.slice("words", 1, (F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int"))
-    stored = ordered.select(
-        "doc_id", "line", "row", "bits", "size", F.xxhash64("words").alias("set"), prefix.alias("prefix")
+    lines = _lines(docs).select("doc_id", "place", _words(F.col("content")).alias("words"))
+    ranks = lines.withColumn("ranks", _store_ranks(docs, f"{folder}/ranks"))
+    words = F.sort_array(F.array_distinct(F.transform(F.array("ranks"), ranked)[0]))
+    prefix = F.slice("words", 1, (F.size("words") - F.ceil(F.size("words") * similarity - 1e-9) + 1).cast("int"))
+    ranks.select("doc_id", "place", words.alias("words")).select(
+        "doc_id",
+        "place",
+        _bitmap(F.col("words")).alias("bits"),
+        F.size("words").alias("size"),
+        F.xxhash64("words").alias("set"),
+        prefix.alias("prefix"),
+    ).write.parquet(f"{folder}/prefixes")
+    return docs.sparkSession.read.parquet(f"{folder}/prefixes")
+
+
+def _alike(similarity: float) -> Column:
+    """Whether lengths and bitmaps let lines ``a`` and ``b`` be similar."""
+    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    return (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9) & (
+        apart <= F.col("a.size") + F.col("b.size") - 2 * _needed(similarity)
     )
-    stored.write.parquet(f"{folder}/prefixes")
-    return spark.read.parquet(f"{folder}/prefixes")
 
 
-def _may_match(similarity: float) -> Column:
-    """Whether lines ``a`` and ``b`` can be similar if ``word`` is the first they share."""
-    both = F.col("a.size") + F.col("b.size")
-    needed = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
+def _needed(similarity: float) -> Column:
+    """Words that lines ``a`` and ``b`` share at least if they are similar."""
+    return F.ceil((F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-9)
+
+
+def _meetings(sets: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """The sets that may have a similar one, with the words at which to compare them.
+
+    Similar sets pass the positional filter at the first word they share.  Words at
+    which the same sets meet are one, so that a set is rarely compared twice.
+    """
+    # Half a word's hash will do here: more sets meet, none is missed.
+    word = F.posexplode("prefix").alias("at", "whole")
+    rare = sets.select("set", "bits", "size", word).withColumn("word", F.hash("whole")).drop("whole")
+    rare = rare.repartition("word")
+    a, b = rare.alias("a"), rare.alias("b")
     left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    return (
-        (F.col("a.word") == F.col("b.word"))
-        & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
-        & (left >= needed)
-        & (apart <= both - 2 * needed)
+    near = (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set"))
+    met = a.join(b, near & _alike(similarity) & (left >= _needed(similarity)), "left_semi")
+    met.select("set", "word").distinct().write.parquet(folder)
+    met = sets.sparkSession.read.parquet(folder)
+    members = met.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor("set").alias("x"), F.bit_xor(F.xxhash64("set")).alias("y")
     )
+    words = members.groupBy("n", "x", "y").agg(F.min("word").alias("word")).select("word")
+    return met.join(words, "word", "left_semi").groupBy("set").agg(F.collect_list("word").alias("meetings"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1) -> DataFrame:
@@ -102,31 +133,30 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 1)
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "lines")
-    place = F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), "line")
-    lines = _store_lines(docs, f"{folder}/lines", min_words)
-    prefixes = _store_prefixes(lines, folder, similarity).withColumn("place", place)
+    lines = _store_prefixes(docs, folder, similarity).where(F.col("size") >= F.greatest(F.lit(min_words), F.lit(1)))
 
     # Equal sets are one from here on; each task folds its copies before the shuffle.
-    first = F.min(F.struct("place", "row")).alias("first")
-    sets = prefixes.groupBy("set", "bits", "size").agg(first, F.any_value("prefix").alias("prefix"))
+    sets = lines.groupBy("set", "bits", "size").agg(F.any_value("prefix").alias("prefix"))
     # A smaller set is similar only to its equals.
     joined = sets.where(F.col("size") * (1 - similarity) >= similarity - 1e-9)
-    rare = joined.select("set", "first.*", "bits", "size", F.posexplode("prefix").alias("at", "word")).repartition("word")
-    near = _may_match(similarity)
-    a, b = rare.alias("a"), rare.alias("b")
-    a.join(b, near & (F.col("a.set") != F.col("b.set")), "left_semi").write.parquet(f"{folder}/suspects")
+    meetings = _meetings(joined, similarity, f"{folder}/met")
+    firsts = lines.groupBy("set", "bits", "size").agg(F.min("place").alias("place"))
+    firsts.join(meetings, "set").write.parquet(f"{folder}/suspects")
 
-    # Only suspects are verified, and only where they met another one.
+    # Read back, their size is known, and a small table doesn't move the lines.
     suspects = spark.read.parquet(f"{folder}/suspects")
-    whole = suspects.join(lines.select("row", "words"), "row").repartition("word")
+    whole = _lines(docs).select("place", "content").join(suspects, "place")
+    whole = whole.select("place", "bits", "size", "meetings", F.array_distinct(_words(F.col("content"))).alias("words"))
+    whole = whole.select("place", "bits", "size", "words", F.explode("meetings").alias("word")).repartition("word")
     a, b = whole.alias("a"), whole.alias("b")
     common = F.size(F.array_intersect("a.words", "b.words"))
     similar = common >= (F.col("a.size") + F.col("b.size") - common) * similarity - 1e-9
-    matched = a.join(b, near & (F.col("b.place") < F.col("a.place")) & similar, "left_semi").select("place").distinct()
+    earlier = (F.col("a.word") == F.col("b.word")) & (F.col("b.place") < F.col("a.place"))
+    matched = a.join(b, earlier & _alike(similarity) & similar, "left_semi").select("place").distinct()
 
-    firsts = prefixes.groupBy("set", "bits", "size").agg(F.min("place").alias("place"))
-    kept = firsts.join(matched, "place", "left_anti").select("place")
-    return prefixes.select("place", "doc_id", "line").join(kept, "place", "left_anti").select("doc_id", "line")
+    at = [F.col("place.doc").alias("doc"), F.col("place.line").alias("line")]
+    kept = firsts.join(matched, "place", "left_anti").select(*at)
+    return lines.select("doc_id", *at).join(kept, ["doc", "line"], "left_anti").select("doc_id", "line")
 
 
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
