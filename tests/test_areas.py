@@ -41,6 +41,22 @@ def test_filter_cube_counts_every_subset(spark):
     assert not found
 
 
+def test_filter_cube_expands_combinations_and_not_vehicles(spark, monkeypatch):
+    """Made-up vehicles: 500 ids in one county, and one id in two."""
+    rows = [("K", "M", 2020, "B", i) for i in range(500)] + [("P", "M", 2020, "B", 7)]
+    vehicles = spark.createDataFrame(rows, "county string, make string, model_year int, electric_vehicle_type string, dol_vehicle_id long")
+    expanded, cube = [], type(vehicles).cube
+
+    def counted_cube(frame, *columns):
+        expanded.append(frame.count())
+        return cube(frame, *columns)
+
+    monkeypatch.setattr(type(vehicles), "cube", counted_cube)
+    found = {(r["filters"], r["county"]): (r["n"], r["n_vehicles"]) for r in filter_cube(vehicles).collect()}
+    assert sum(expanded) == 4
+    assert (found["", None], found["county", "K"], found["county", "P"]) == ((501, 500), (500, 500), (1, 1))
+
+
 def _snapshots(spark, rows):
     frame = spark.createDataFrame(rows, "snapshot_date date, dol_vehicle_id long, county string")
     others = [F.lit(None).cast("string").alias(c) for c in VEHICLE_COLUMNS if c not in frame.columns]
