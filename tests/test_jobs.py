@@ -152,6 +152,23 @@ def test_upsert_by_id_is_idempotent(spark):
     assert sorted((r["dol_vehicle_id"] or 0, r["make"]) for r in twice.collect()) == [(a, b) for a, b, _ in got]
 
 
+def test_upsert_leaves_rows_that_the_source_lacks_in_place(spark):
+    """Made-up vehicles in three partitions, each naming its own as its county."""
+    others = [F.lit(None).cast("string").alias(c) for c in VEHICLE_COLUMNS if c not in ("dol_vehicle_id", "county")]
+    table = spark.range(0, 300, 1, 3).select(
+        F.col("id").alias("dol_vehicle_id"), F.spark_partition_id().cast("string").alias("county"), *others
+    )
+    source = table.where("dol_vehicle_id = 5").withColumn("county", F.lit("new"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = upsert_by_id(source, table, ["county"]).withColumn("part", F.spark_partition_id())
+        kept = merged.where("origin = 'kept'").groupBy("part").agg(F.count_distinct("county"), F.count("*")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(tuple(r)[1:] for r in kept) == [(1, 99), (1, 100), (1, 100)]
+
+
 def test_history_rebuild_after_reload_is_stable(spark, sf001):
     snaps = read_snapshots(spark, table_path(sf001, "registration_snapshots"))
     first = version_history(snaps)
