@@ -176,6 +176,20 @@ def test_duplicate_rows_null_equals_null(spark):
     assert rows_of(summary.duplicate_rows(df), "a", "b", "copies") == [(1, None, 2)]
 
 
+def test_duplicate_rows_groups_only_suspects_in_full(spark, monkeypatch):
+    grouped, split = [], summary.split_by_keys
+
+    def counted_split(*args):
+        absent, others = split(*args)
+        grouped.append(others.count())
+        return absent, others
+
+    monkeypatch.setattr(summary, "split_by_keys", counted_split)
+    df = spark.range(1000).selectExpr("id % 999 AS a", "IF(id % 999 = 0, NULL, 'x') AS b")
+    assert rows_of(summary.duplicate_rows(df), "a", "b", "copies") == [(0, None, 2)]
+    assert grouped == [2]
+
+
 def test_rollup_two_level_example(spark):
     df = spark.createDataFrame(
         [("A", "x", 10), ("A", "x", 20), ("A", "y", None), ("B", "x", 5), ("B", None, 1)],
