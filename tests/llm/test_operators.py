@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -204,6 +205,29 @@ def test_short_lines_are_compared_too(spark):
     assert sorted(map(tuple, found.collect())) == [(2, 0), (2, 2), (3, 0), (3, 1)]
 
 
+def test_long_lines_of_repeated_rows(spark):
+    """Made-up lines of 150 words: a row stored twice, its near copy, and one that shares a third of its words."""
+    words = [f"w{i}" for i in range(300)]
+    rows = [(1, " ".join(words[:150]))] * 2 + [(2, " ".join(words[5:155])), (3, " ".join(words[75:225]))]
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.collect() == [(2, 0)]
+
+
+def test_similar_lines_release_their_shuffle_files(docs, spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    lines.repeated_lines(docs)
+    ends = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < ends:
+        time.sleep(0.2)
+    assert not left
+
+
 def test_lines_of_a_table_with_a_clashing_column(spark):
     """Made-up rows: a column that has the name of an internal one, null and repeated ids."""
     rows = [(None, "a b c", 1), (2, "c b a\nx", 2), (2, "c b a\ny", 3)]
