@@ -101,6 +101,17 @@ def test_similar_documents(spark):
     assert Counter(map(tuple, odd)) == Counter({(7, 2, 7): 2, (None, 2, 7): 1, (None, 0, None): 1})
 
 
+def test_sets_that_share_only_common_shingles_never_meet(spark):
+    """Sets of 100 shingles: ten rare ones of their own or, in the first two, the same; then ten that all share."""
+    rows = [
+        (shingle if at >= 10 else -10 * max(node, 1) - at, node, 100, 100 - at, f"{node}-0", node, 1)
+        for node in range(300) for at, shingle in enumerate(range(20))
+    ]
+    schema = "shingle long, node long, size long, left long, group string, family long, members long"
+    met = similarity._meetings(spark.createDataFrame(rows, schema), 85).collect()
+    assert {tuple(row) for row in met} == {("1-0", 0)} and len(met) <= 10
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     folder = os.environ.get("TOKENIZER_DIR")
