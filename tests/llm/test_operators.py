@@ -213,7 +213,8 @@ def test_long_lines_of_repeated_rows(spark):
     assert found.collect() == [(2, 0)]
 
 
-def test_similar_lines_release_their_shuffle_files(docs, spark):
+def _left_shuffle_files(spark, find):
+    """Shuffle files that are still there 20 s after ``find`` has run."""
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
     def shuffled():
@@ -221,11 +222,19 @@ def test_similar_lines_release_their_shuffle_files(docs, spark):
         return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
 
     before = shuffled()
-    lines.repeated_lines(docs)
+    find()
     ends = time.monotonic() + 20
     while (left := shuffled() - before) and time.monotonic() < ends:
         time.sleep(0.2)
-    assert not left
+    return left
+
+
+def test_similar_lines_release_their_shuffle_files(docs, spark):
+    assert not _left_shuffle_files(spark, lambda: lines.repeated_lines(docs))
+
+
+def test_repeats_release_their_shuffle_files(docs, spark):
+    assert not _left_shuffle_files(spark, lambda: repeats.repeated_spans(docs))
 
 
 def test_lines_of_a_table_with_a_clashing_column(spark):
