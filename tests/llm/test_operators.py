@@ -264,6 +264,21 @@ def test_maximal_repeats_have_all_occurrences():
     assert found == {(4, (1, 8)), (3, (1, 8, 14))}
 
 
+@pytest.mark.parametrize("length", [2, 7, 9, 14])
+def test_repeated_runs_of_parts(length):
+    """Made-up parts: empty, shorter than ``length``, equal, or one long run of a letter."""
+    rng = random.Random(length)
+    for _ in range(100):
+        parts = [bytes(rng.choices(b"ab", k=rng.randint(0, 30))) for _ in range(4)]
+        parts += [b"", parts[0], b"a" * rng.randint(0, 28)]
+        windows = Counter(part[i : i + length] for part in parts for i in range(len(part) - length + 1))
+        want = {
+            (k, i + step) for k, part in enumerate(parts) for i in range(len(part) - length + 1)
+            if windows[part[i : i + length]] > 1 for step in range(length)
+        }
+        assert {(k, i) for k, low, high in repeats._covered(parts, length) for i in range(low, high)} == want
+
+
 def test_archives(spark):
     """Made-up pages: repeated payloads, empty ones, odd addresses and ids."""
     page, small = "<p>é</p>" * 300, "<p>small</p>"
