@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from voltaic.llm import exact, fingerprints, language, lines, mixing, packing, quality, repeats, simhash, warc
-from voltaic.session import fresh_dir
+from voltaic.session import fresh_dir, options
 
 SCHEMA = "doc_id long, text string, source string, lang string, digest string, size int, _language string"
 
@@ -279,6 +279,22 @@ def test_repeated_runs_of_parts(length):
         assert {(k, i) for k, low, high in repeats._covered(parts, length) for i in range(low, high)} == want
 
 
+def test_a_frequent_key_is_dealt_to_several_tasks(spark):
+    """Made-up keys, one of which has nine tenths of the rows."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("if(id % 10 = 0, id div 20, -1) key", "xxhash64(id) other")
+    rows = rows.unionByName(spark.range(5000, 5003).selectExpr("id key", "id other"))
+    with options(spark, small):
+        found = repeats._recurring(rows, "key", fresh_dir(spark, "t"))
+        assert found.where("key >= 5000").count() == 0 and len(found.collect()) == 20_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archives(spark):
     """Made-up pages: repeated payloads, empty ones, odd addresses and ids."""
     page, small = "<p>é</p>" * 300, "<p>small</p>"
