@@ -101,6 +101,20 @@ def test_similar_documents(spark):
     assert Counter(map(tuple, odd)) == Counter({(7, 2, 7): 2, (None, 2, 7): 1, (None, 0, None): 1})
 
 
+@pytest.mark.parametrize("percent", [50, 85, 100])
+def test_shingles_count_only_among_sets_of_similar_size(spark, percent):
+    """Made-up sets: one of each size in a row, two of a size, and a long one that all short ones share with."""
+    sizes = {0: range(1, 200), 1: [100, 100], 2: [5, 9, 20, 44, 1000], 3: [7]}
+    rows = [(shingle, node, size) for shingle, own in sizes.items() for node, size in enumerate(own)]
+    kept = similarity._of_similar_size(spark.createDataFrame(rows, "shingle long, node long, size long"), percent)
+    kept = set(map(tuple, kept.collect()))
+    for shingle, node, size in rows:
+        others = [other for k, other in enumerate(sizes[shingle]) if k != node]
+        if any(100 * min(size, other) >= percent * max(size, other) for other in others):
+            assert (shingle, node, size) in kept
+    assert not any(shingle == 3 or size == 1000 for shingle, _, size in kept)
+
+
 def test_sets_that_share_only_common_shingles_never_meet(spark):
     """Sets of 100 shingles: ten rare ones of their own or, in the first two, the same; then ten that all share."""
     rows = [
