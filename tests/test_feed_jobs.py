@@ -8,12 +8,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from voltaic.operators.history import snapshot_changes
 from voltaic.operators.ingest import accepted_rows, classify_rows, rejected_rows
 from voltaic.operators.polls import header_check
 from voltaic.plans.backfill import backfill_snapshots
 from voltaic.plans.fetch import fetch_and_load
 from voltaic.plans.restore import restore_table
-from voltaic.schema import FEED_DOCUMENT_SCHEMA, VEHICLE_COLUMNS
+from voltaic.schema import FEED_DOCUMENT_SCHEMA, SNAPSHOT_SCHEMA, VEHICLE_COLUMNS
 from voltaic.sources.feed import read_envelopes
 from voltaic.sources.tables import read_feed_documents, read_registrations, read_snapshots, table_path
 
@@ -50,6 +51,23 @@ def test_backfill_equals_an_ingest_of_each_day(spark, sf0001):
     assert read_snapshots(spark, root).count() == sum(r["n_rows"] for r in got.values())
 
 
+def test_changes_between_dates_move_each_state_once(spark):
+    """Made-up vehicles: one that leaves and returns, one that changes, repeated rows, a null id."""
+    makes = {1: [(1, "A"), (2, "A"), (3, "A"), (3, "A"), (None, "A")], 2: [(2, "B"), (3, "A"), (None, "B")], 4: [(1, "A"), (2, "B"), (2, "C")]}
+    row = lambda day, vehicle, make: tuple(
+        {"snapshot_date": dt.date(2025, 1, day), "loaded_at": dt.datetime(2025, 1, 9), "dol_vehicle_id": vehicle, "make": make}.get(c)
+        for c in SNAPSHOT_SCHEMA.fieldNames()
+    )
+    rows = [row(day, *vehicle) for day, vehicles in makes.items() for vehicle in vehicles]
+    found = snapshot_changes(spark.createDataFrame(rows, SNAPSHOT_SCHEMA))
+    got = {(r["from_date"].day, r["to_date"].day, r["dol_vehicle_id"]): (r["change"], r["changed_columns"]) for r in found.collect()}
+    assert got == {
+        (1, 2, 1): ("removed", None), (1, 2, 2): ("changed", ["make"]),
+        (2, 4, 1): ("added", None), (2, 4, 2): ("changed", None), (2, 4, 3): ("removed", None),
+    }
+    assert "FullOuter" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_header_check_counts_pairs(spark):
     # Made-up fetches: an unchanged page, a missed update, a new ETag for nothing, a wrong count.
     one, two = '{"data": [["a"]]}', '{"data": [["a"], ["b"]]}'
